@@ -41,7 +41,7 @@ def _col(c: Column | str) -> Column:
 
 def clean_line(value: Column | str) -> Column:
     """The line with every tab turned into a space."""
-    return F.translate(_col(value), "\t", " ")
+    return F.replace(_col(value), F.lit("\t"), F.lit(" "))
 
 
 def _element_match(line: Column, pattern: str) -> Column:

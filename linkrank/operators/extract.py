@@ -23,10 +23,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Other input columns pass through; ``value`` is replaced by the three new ones.
     """
     line = clean_line(F.col("value"))
-    tm = title_match(line)
-    bm = body_match(line)
     keep = [c for c in lines.columns if c != "value"]
-    return lines.select(
+    # The element matches are produced by a one-row generator, so each regex
+    # runs once per line: the optimizer can neither inline them into the
+    # expressions below nor push a filter on them back into the scan.
+    matched = lines.select(
+        *keep,
+        F.inline(F.array(F.struct(title_match(line).alias("_tm"), body_match(line).alias("_bm")))),
+    )
+    tm, bm = F.col("_tm"), F.col("_bm")
+    return matched.select(
         *keep,
         title_of(tm).alias("title"),
         body_of(bm).alias("body"),

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import resplit_links
 from linkrank.operators.rank import check_parameters, update_constants
-from linkrank.session import cut_lineage, partition_count
+from linkrank.session import cut_lineage, keep, partition_count
 
 
 @contextmanager
@@ -73,30 +73,6 @@ def senders_from_graph(graph: DataFrame, keys: list[str], compat: bool) -> DataF
     )
 
 
-def _messages(senders: DataFrame, keys: list[str]) -> DataFrame:
-    msg = "struct<key:string,cand:array<string>,n_rows:bigint,in_v:boolean,u:double>"
-    own = F.struct(
-        F.col("title").alias("key"),
-        F.when(F.col("in_v"), F.col("links")).alias("cand"),
-        F.lit(1).cast("long").alias("n_rows"),
-        F.col("in_v").alias("in_v"),
-        F.when(F.col("self_send"), F.col("weight")).otherwise(F.lit(0.0)).alias("u"),
-    ).cast(msg)
-    share = F.col("weight") / F.size("targets")
-    to_targets = F.transform(
-        "targets",
-        lambda t: F.struct(
-            t.alias("key"),
-            F.lit(None).cast("array<string>").alias("cand"),
-            F.lit(0).cast("long").alias("n_rows"),
-            F.lit(False).alias("in_v"),
-            share.alias("u"),
-        ).cast(msg),
-    )
-    exploded = senders.select(*keys, F.explode(F.concat(F.array(own), to_targets)).alias("m"))
-    return exploded.select(*keys, "m.*")
-
-
 @dataclass
 class RankGraph:
     """The ranked titles and their edges, partitioned alike and persisted."""
@@ -112,18 +88,27 @@ class RankGraph:
         self.edges.unpersist()
 
 
-def aggregate_senders(senders: DataFrame, keys: list[str]) -> DataFrame:
-    """Per title: greatest candidate list, rows, ranked flag and first-step total."""
-    return (
-        _messages(senders, keys)
-        .groupBy(*keys, F.col("key").alias("title"))
-        .agg(
-            F.max("cand").alias("kept"),
-            F.sum("n_rows").alias("n_rows"),
-            F.max("in_v").alias("in_v"),
-            F.sum("u").alias("u"),
-        )
+def aggregate_senders(senders: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """First-step tables from materialised sending rows.
+
+    Returns the ranked titles (``keys, title, kept, u``: greatest candidate
+    list and unscaled first-step total received) and the row count per group
+    (``keys, n_rows``).  The share sums are a hash aggregation with map-side
+    partial sums; the list choice is a separate aggregation over linked rows
+    only, because an array maximum cannot use the hash aggregate.
+    """
+    part = [*keys, "title"]
+    own = senders.where(F.col("self_send")).select(*keys, "title", F.col("weight").alias("u"))
+    sent = senders.select(
+        *keys,
+        F.explode("targets").alias("title"),
+        (F.col("weight") / F.size("targets")).alias("u"),
     )
+    shares = own.unionByName(sent).groupBy(*part).agg(F.sum("u").alias("u"))
+    kept = senders.where(F.col("in_v")).groupBy(*part).agg(F.max("links").alias("kept"))
+    table = kept.join(shares, part, "left").select(*part, "kept", F.coalesce(F.col("u"), F.lit(0.0)).alias("u"))
+    counts = senders.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    return table, counts
 
 
 def _float32(c: Column) -> Column:
@@ -160,7 +145,7 @@ def build_graph(
     ``steps``: a DataFrame with one row per group, or a dict of scalars when
     there is a single group.
     """
-    base = table.where(F.col("in_v"))
+    base = table
     if isinstance(params, dict):
         base = base.select("*", *[F.lit(v).alias(k) for k, v in params.items()])
     else:
@@ -236,12 +221,17 @@ def iterate(
     compat: bool,
     varying_steps: bool = False,
     on_step: Callable[[int, DataFrame], None] | None = None,
-    checkpoint_every: int = 1,
+    checkpoint_every: int = 3,
 ) -> DataFrame:
     """Run steps 2..max_steps from the first-step ranks; returns the last ranks.
 
     ``on_step(k, ranks)`` sees the materialised ranks after every step k.  With
     ``varying_steps`` a group stops once it has run its own ``steps``.
+
+    Every ``checkpoint_every``-th step (and the last) is checkpointed to the
+    shared checkpoint folder; the steps between are persisted, which keeps
+    their partitioning, so the join with the edges needs no exchange.  A lost
+    executor thus recomputes at most ``checkpoint_every - 1`` steps.
     """
     ranks = cut_lineage(start)
     if on_step:
@@ -275,20 +265,25 @@ def rank_graph_rows(
     compat: bool = False,
     num_partitions: int | None = None,
     on_step: Callable[[int, DataFrame], None] | None = None,
-    checkpoint_every: int = 1,
-) -> tuple[DataFrame, int, DataFrame]:
+    checkpoint_every: int = 3,
+    with_links: bool = False,
+) -> tuple[DataFrame, int]:
     """Rank parsed graph rows ``(title, links)`` under each jump factor in ``alphas``.
 
-    Returns the ranks after ``iterations`` steps (``title, rank_0..``), N and
-    the kept lists of the ranked titles (``title, links``).
+    Returns the ranks after ``iterations`` steps (``title, rank_0..``, plus
+    the kept ``links`` of each title when ``with_links``) and N.
     """
     for a in alphas:
         check_parameters(a, None, iterations)
     spark = graph.sparkSession
     n_parts = partition_count(spark, num_partitions)
     with shuffle_partitions(spark, n_parts):
-        table = cut_lineage(aggregate_senders(senders_from_graph(graph, [], compat), []))
-        n_pages = table.agg(F.sum("n_rows")).first()[0] or 0
+        # The parsed rows feed three aggregations; keeping them parses once.
+        rows = keep(senders_from_graph(graph, [], compat))
+        table, counts = aggregate_senders(rows, [])
+        n_pages = counts.first()
+        n_pages = 0 if n_pages is None else n_pages["n_rows"]
+        table = keep(table)
         if n_pages < 1:
             raise ValueError("the dump has no well-formed page line (N = 0)")
         params: dict[str, object] = {"inv_n": 1.0 / n_pages, "steps": iterations}
@@ -299,9 +294,12 @@ def rank_graph_rows(
         g = build_graph(table, [], params, len(alphas), compat, n_parts)
         start = first_ranks(g, scale_by_inv_n=True, compat=compat)
         ranks = iterate(g, start, iterations, compat, on_step=on_step, checkpoint_every=checkpoint_every)
+        if with_links:
+            ranks = cut_lineage(ranks.join(table.select("title", F.col("kept").alias("links")), "title"))
         g.release()
-    kept = table.where(F.col("in_v")).select("title", F.col("kept").alias("links"))
-    return ranks, int(n_pages), kept
+        table.unpersist()
+        rows.unpersist()
+    return ranks, int(n_pages)
 
 
 def rank_grouped_rows(
@@ -326,8 +324,10 @@ def rank_grouped_rows(
     spark = senders.sparkSession
     n_parts = partition_count(spark, num_partitions)
     with shuffle_partitions(spark, n_parts):
-        table = cut_lineage(aggregate_senders(senders, keys))
-        groups = table.groupBy(*keys).agg(F.sum("n_rows").alias("_rows"))
+        rows = keep(senders)
+        table, groups = aggregate_senders(rows, keys)
+        table = keep(table)
+        groups = groups.withColumnRenamed("n_rows", "_rows")
         if params is not None:
             groups = groups.join(params, keys)
         if params is None or "n_pages" not in params.columns:
@@ -351,4 +351,6 @@ def rank_grouped_rows(
         else:
             ranks = iterate(g, start, int(max_steps), compat, varying_steps=True, on_step=on_step)
         g.release()
+        table.unpersist()
+        rows.unpersist()
     return ranks.select(*keys, "title", F.col("rank_0").alias("rank"))

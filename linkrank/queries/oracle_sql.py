@@ -62,3 +62,124 @@ RANK_PAGES_SQL = f"""
 WITH {CLASSIFIED_CTE}, {rank_ctes(0.15, 10)}
 SELECT title, round(rank, 10) AS rank FROM r10
 """
+
+
+def _with(body: str, ctes: str = "") -> str:
+    extra = f", {ctes}" if ctes else ""
+    return f"WITH {CLASSIFIED_CTE}{extra}\n{body}"
+
+
+# Every line as stored.
+READ_DUMP_SQL = "SELECT line_id, dump_file, value FROM wiki_lines"
+
+# Title and body of the well-formed lines.
+EXTRACT_PAGES_SQL = _with("SELECT line_id, title, body FROM pages")
+
+# Ordered link list of every well-formed line.
+BUILD_LINK_GRAPH_SQL = _with("SELECT line_id, title, links FROM graph")
+
+# Malformed lines and why.
+QUARANTINE_MALFORMED_LINES_SQL = _with(
+    "SELECT line_id, dump_file, byte_offset, reason FROM classified WHERE NOT ok"
+)
+
+# Well-formed and malformed line counts.
+COUNT_PAGES_SQL = _with(
+    "SELECT count(*) FILTER (WHERE ok) AS n_pages, count(*) FILTER (WHERE NOT ok) AS n_malformed FROM classified"
+)
+
+# Graph rows with N on every row.
+PARSE_DUMP_SQL = _with("SELECT line_id, title, links, (SELECT count(*) FROM graph) AS n_pages FROM graph")
+
+# One row per link occurrence.
+LINK_EDGES_SQL = _with(
+    """SELECT line_id, title, (generate_subscripts(links, 1) - 1)::INTEGER AS pos, unnest(links) AS dst,
+              len(links)::INTEGER AS out_degree FROM graph WHERE len(links) > 0"""
+)
+
+# Link occurrences after joining with '//' and splitting again, trailing empties dropped.
+_COMPAT_TARGETS = """joined AS (SELECT line_id, title, links,
+                   string_split(array_to_string(list_transform(links, lambda x: x || '//'), ''), '//') AS parts
+                   FROM graph WHERE len(links) > 0),
+       targets AS (SELECT line_id, title, links,
+                   parts[1:coalesce(len(parts) - list_position(list_reverse(list_transform(parts, lambda x: x <> '')), true) + 1, 0)] AS t
+                   FROM joined)"""
+LINK_EDGES_COMPAT_SQL = _with(
+    """SELECT line_id, title, (generate_subscripts(t, 1) - 1)::INTEGER AS pos, unnest(t) AS dst, len(t)::INTEGER AS out_degree
+       FROM targets WHERE len(t) > 0""",
+    _COMPAT_TARGETS,
+)
+
+# Rows that have at least one link.
+DROP_DANGLING_SQL = _with("SELECT line_id, title, links FROM graph WHERE len(links) > 0")
+
+# One kept list per title.
+COLLAPSE_TITLES_SQL = _with("SELECT title, max(links) AS links, count(*) AS n_rows FROM graph GROUP BY title")
+
+# Titles without any link on any of their rows.
+DANGLING_PAGES_SQL = _with(
+    "SELECT title, count(*) AS n_rows FROM graph GROUP BY title HAVING max(len(links)) = 0"
+)
+
+# Distinct titles per out-degree.
+OUT_DEGREE_HISTOGRAM_SQL = _with(
+    """SELECT len(l)::INTEGER AS out_degree, count(*) AS n_titles
+       FROM (SELECT title, max(links) AS l FROM graph GROUP BY title) GROUP BY 1"""
+)
+
+# Titles on several well-formed lines.
+DUPLICATE_TITLES_SQL = _with(
+    """SELECT p.title, count(*) AS n_lines, count(DISTINCT c.value) AS n_distinct_values,
+              count(*) FILTER (WHERE len(g.links) > 0) AS n_with_links
+       FROM pages p JOIN classified c USING (line_id) JOIN graph g USING (line_id)
+       GROUP BY p.title HAVING count(*) >= 2"""
+)
+
+_KEPT = """kept AS (SELECT title, max(links) AS links FROM graph WHERE len(links) > 0 GROUP BY title),
+       kept_edges AS (SELECT title, unnest(links) AS dst FROM kept),
+       page_titles AS (SELECT DISTINCT title FROM pages)"""
+
+# Per linked page title: occurrences and distinct sources among the kept lists.
+IN_DEGREE_SQL = _with(
+    """SELECT dst AS title, count(*) AS in_links, count(DISTINCT title) AS in_sources
+       FROM kept_edges WHERE dst IN (SELECT title FROM page_titles) GROUP BY dst""",
+    _KEPT,
+)
+
+# Link texts naming no page.
+UNRESOLVED_LINKS_SQL = _with(
+    """SELECT dst AS target, count(*) AS occurrences, count(DISTINCT title) AS sources
+       FROM kept_edges WHERE dst NOT IN (SELECT title FROM page_titles) GROUP BY dst""",
+    _KEPT,
+)
+
+# Ranked pages linking to themselves.
+SELF_LINKS_SQL = _with("SELECT title, count(*) AS occurrences FROM kept_edges WHERE dst = title GROUP BY title", _KEPT)
+
+# Targets repeated within a kept list.
+REPEATED_LINKS_SQL = _with(
+    "SELECT title, dst AS target, count(*) AS occurrences FROM kept_edges GROUP BY title, dst HAVING count(*) > 1",
+    _KEPT,
+)
+
+# Per dump file: arrival, lines, malformed, pages, links, longest line in bytes.
+DUMP_FILE_REPORT_SQL = _with(
+    """SELECT c.dump_file, timezone('UTC', min(c.loaded_at)) AS loaded_at, count(*) AS n_lines,
+              count(*) FILTER (WHERE NOT c.ok) AS n_malformed, count(*) FILTER (WHERE c.ok) AS n_pages,
+              coalesce(sum(len(g.links)), 0)::BIGINT AS n_links, max(octet_length(encode(c.value)))::BIGINT AS max_line_bytes
+       FROM classified c LEFT JOIN graph g USING (line_id) GROUP BY c.dump_file"""
+)
+
+# One-line health summary.
+GRAPH_SUMMARY_SQL = _with(
+    """SELECT (SELECT count(*) FROM classified) AS n_lines,
+              (SELECT count(*) FROM graph) AS n_pages,
+              (SELECT count(*) FROM classified WHERE NOT ok) AS n_malformed,
+              (SELECT count(DISTINCT title) FROM graph) AS n_titles,
+              (SELECT count(*) FROM kept) AS n_ranked,
+              (SELECT coalesce(sum(len(links)), 0) FROM graph)::BIGINT AS n_links,
+              (SELECT count(*) FROM kept_edges) AS n_kept_links,
+              (SELECT count(*) FROM kept_edges WHERE dst IN (SELECT title FROM page_titles)) AS n_resolved,
+              (SELECT count(*) FROM kept_edges WHERE dst = title) AS n_self""",
+    _KEPT,
+)

@@ -69,3 +69,12 @@ def partition_count(spark: SparkSession, num_partitions: int | None = None) -> i
             raise ValueError("num_partitions must be at least 1")
         return int(num_partitions)
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Persist ``df`` (memory, then disk) without running it.
+
+    For tables with a short lineage back to durable input, where recomputing
+    a lost partition is cheaper than writing a checkpoint.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
