@@ -183,3 +183,120 @@ GRAPH_SUMMARY_SQL = _with(
               (SELECT count(*) FROM kept_edges WHERE dst = title) AS n_self""",
     _KEPT,
 )
+
+
+def _ranked(alpha: float, iterations: int, body: str, ctes: str = "") -> str:
+    extra = f", {ctes}" if ctes else ""
+    return f"WITH {CLASSIFIED_CTE}, {rank_ctes(alpha, iterations)}{extra}\n{body}"
+
+
+# Starting rank of every parsed row.
+INIT_RANKS_SQL = _with("SELECT line_id, title, round(1.0::DOUBLE / (SELECT count(*) FROM graph), 10) AS rank FROM graph")
+
+# First-iteration shares: per link occurrence, or a linkless row's own rank.
+SPREAD_RANK_SQL = _ranked(
+    0.15,
+    1,
+    """SELECT unnest(links) AS title, round(1.0::DOUBLE / (SELECT n FROM nn) / len(links), 10) AS share
+       FROM graph WHERE len(links) > 0
+       UNION ALL SELECT title, round(1.0::DOUBLE / (SELECT n FROM nn), 10) FROM graph WHERE len(links) = 0""",
+)
+
+# First-iteration total per receiving title.
+SUM_INBOUND_SQL = _ranked(0.15, 1, "SELECT title, round(s, 10) AS inbound FROM s1")
+
+# Kept lists with their first-iteration totals.
+ATTACH_INBOUND_SQL = _ranked(
+    0.15, 1, "SELECT k.title, k.links, round(coalesce(s.s, 0.0), 10) AS inbound FROM kept k LEFT JOIN s1 s USING (title)"
+)
+
+# One iteration from the starting state.
+RANK_STEP_SQL = _ranked(0.15, 1, "SELECT r.title, round(r.rank, 10) AS rank, k.links FROM r1 r JOIN kept k USING (title)")
+
+# State after ten iterations.
+COMPUTE_RANKS_SQL = _ranked(
+    0.15, 10, "SELECT r.title, round(r.rank, 10) AS rank, k.links FROM r10 r JOIN kept k USING (title)"
+)
+WRITE_STATE_SQL = COMPUTE_RANKS_SQL
+
+# Ranks after every iteration.
+RANK_HISTORY_SQL = _ranked(
+    0.15,
+    10,
+    " UNION ALL ".join(f"SELECT {k}::INTEGER AS iteration, title, round(rank, 10) AS rank FROM r{k}" for k in range(1, 11)),
+)
+
+# The hundred best pages.
+TOP_PAGES_SQL = _ranked(
+    0.15,
+    10,
+    """SELECT (row_number() OVER (ORDER BY rank DESC, title))::INTEGER AS position, title, round(rank, 10) AS rank
+       FROM r10 ORDER BY rank DESC, title LIMIT 100""",
+)
+
+# Ranks under five jump factors.
+RANK_ALPHA_SWEEP_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({_ranked(a, 10, f'SELECT {a}::DOUBLE AS alpha, title, round(rank, 10) AS rank FROM r10')})"
+    for a in (0.05, 0.15, 0.3, 0.5, 0.85)
+)
+
+# Ranked pages with no kept link pointing to them.
+PAGES_WITHOUT_INLINKS_SQL = _ranked(
+    0.15, 10, "SELECT title, round(rank, 10) AS rank FROM r10 WHERE title NOT IN (SELECT dst FROM edges)"
+)
+
+# Final rank with out-degree and in-degree.
+RANK_WITH_DEGREES_SQL = _ranked(
+    0.15,
+    10,
+    """SELECT r.title, round(r.rank, 10) AS rank, len(k.links)::INTEGER AS out_degree,
+              coalesce(i.in_links, 0) AS in_links, coalesce(i.in_sources, 0) AS in_sources
+       FROM r10 r JOIN kept k USING (title) LEFT JOIN ind i USING (title)""",
+    "ind AS (SELECT dst AS title, count(*) AS in_links, count(DISTINCT src) AS in_sources FROM edges GROUP BY dst)",
+)
+
+# Ranked pages per power of ten.
+RANK_DISTRIBUTION_SQL = _ranked(
+    0.15,
+    10,
+    """SELECT floor(log10(rank))::INTEGER AS bucket, count(*) AS n_titles, round(sum(rank), 10) AS rank_sum
+       FROM r10 GROUP BY 1""",
+)
+
+# Total and largest rank per iteration.
+RANK_MASS_BY_ITERATION_SQL = _ranked(
+    0.15,
+    10,
+    " UNION ALL ".join(
+        f"SELECT {k}::INTEGER AS iteration, count(*) AS n_ranked, round(sum(rank), 10) AS total_rank, "
+        f"round(max(rank), 10) AS max_rank FROM r{k}"
+        for k in range(1, 11)
+    ),
+)
+
+# Rank movement per iteration (r_0 = 1/N).
+RANK_CHANGE_BY_ITERATION_SQL = _ranked(
+    0.15,
+    10,
+    " UNION ALL ".join(
+        (
+            f"SELECT {k}::INTEGER AS iteration, round(sum(abs(a.rank - {'b.rank' if k > 1 else '1.0::DOUBLE / (SELECT n FROM nn)'})), 10) AS l1_change, "
+            f"round(max(abs(a.rank - {'b.rank' if k > 1 else '1.0::DOUBLE / (SELECT n FROM nn)'})), 10) AS max_change "
+            f"FROM r{k} a" + (f" JOIN r{k - 1} b USING (title)" if k > 1 else "")
+        )
+        for k in range(1, 11)
+    ),
+)
+
+# Rank sent per iteration and the part lost outside the ranked set.
+LOST_RANK_BY_ITERATION_SQL = _ranked(
+    0.15,
+    10,
+    "SELECT 1::INTEGER AS iteration, 1.0::DOUBLE AS sent, round(coalesce((SELECT sum(s) FROM s1 WHERE title NOT IN (SELECT title FROM kept)), 0), 10) AS lost"
+    + "".join(
+        f" UNION ALL SELECT {k}::INTEGER, round((SELECT sum(rank) FROM r{k - 1}), 10), "
+        f"round(coalesce((SELECT sum(r.rank / e.deg) FROM edges e JOIN r{k - 1} r ON r.title = e.src "
+        f"WHERE e.dst NOT IN (SELECT title FROM kept)), 0), 10)"
+        for k in range(2, 11)
+    ),
+)
