@@ -300,3 +300,54 @@ LOST_RANK_BY_ITERATION_SQL = _ranked(
         for k in range(2, 11)
     ),
 )
+
+
+def compat_rank_ctes(alpha: float, iterations: int) -> str:
+    """CTEs c1..cK of the update with the text-form targets and 32-bit constants.
+
+    ``1 - alpha`` and ``alpha / N`` are computed in FLOAT and widened; a rank of
+    exactly 1.0 is read as 1/N before it is sent.
+    """
+    a = repr(float(alpha))
+    oma = f"(1.0::FLOAT - {a}::FLOAT)::DOUBLE"
+    jump = f"({a}::FLOAT / (SELECT n FROM nn)::FLOAT)::DOUBLE"
+    parts = [
+        "nn AS (SELECT count(*) AS n FROM graph)",
+        _COMPAT_TARGETS.replace("FROM graph WHERE len(links) > 0", "FROM graph"),
+        "kept AS (SELECT title, max(links) AS links FROM graph WHERE len(links) > 0 GROUP BY title)",
+        """kept_t AS (SELECT title, string_split(array_to_string(list_transform(links, lambda x: x || '//'), ''), '//') AS parts
+                   FROM kept),
+        ct AS (SELECT title, parts[1:coalesce(len(parts) - list_position(list_reverse(list_transform(parts, lambda x: x <> '')), true) + 1, 0)] AS t
+                   FROM kept_t)""",
+        "cedges AS (SELECT title AS src, unnest(t) AS dst, len(t)::DOUBLE AS deg FROM ct)",
+        """cs1 AS (SELECT dst AS title, sum(share) AS s FROM (
+              SELECT unnest(t) AS dst, 1.0::DOUBLE / (SELECT n FROM nn) / len(t) AS share FROM targets WHERE len(t) > 0
+              UNION ALL
+              SELECT title AS dst, 1.0::DOUBLE / (SELECT n FROM nn) AS share FROM graph WHERE len(links) = 0) GROUP BY dst)""",
+        f"""c1 AS MATERIALIZED (SELECT k.title, {oma} * coalesce(s.s, 0.0::DOUBLE) + {jump} AS rank
+              FROM kept k LEFT JOIN cs1 s USING (title))""",
+    ]
+    for k in range(2, iterations + 1):
+        sent = "CASE WHEN r.rank = 1.0 THEN 1.0::DOUBLE / (SELECT n FROM nn) ELSE r.rank END"
+        parts.append(
+            f"""c{k} AS MATERIALIZED (SELECT k.title, {oma} * coalesce(s.s, 0.0::DOUBLE) + {jump} AS rank
+              FROM kept k LEFT JOIN (
+                SELECT e.dst AS title, sum({sent} / e.deg) AS s FROM cedges e JOIN c{k - 1} r ON r.title = e.src
+                GROUP BY e.dst) s USING (title))"""
+        )
+    return ",\n".join(parts)
+
+
+# The standard run with the original job's encoding.
+RANK_PAGES_COMPAT_SQL = f"""
+WITH {CLASSIFIED_CTE}, {compat_rank_ctes(0.15, 10)}
+SELECT title, round(rank, 10) AS rank FROM c10
+"""
+
+# Titles whose default and compat ranks differ by more than 1e-6 relative, or exist in one run only.
+COMPAT_DIFFERENCES_SQL = f"""
+SELECT title, round(a.rank, 10) AS rank, round(b.rank, 10) AS rank_compat
+FROM ({_ranked(0.15, 10, "SELECT title, rank FROM r10")}) a
+FULL OUTER JOIN (WITH {CLASSIFIED_CTE}, {compat_rank_ctes(0.15, 10)} SELECT title, rank FROM c10) b USING (title)
+WHERE a.rank IS NULL OR b.rank IS NULL OR abs(a.rank - b.rank) > 1e-6 * greatest(abs(a.rank), abs(b.rank))
+"""

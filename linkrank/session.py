@@ -2,8 +2,7 @@
 
 Iterative jobs cut their lineage with reliable checkpoints written to the
 folder the cluster names in ``spark.checkpoint.dir``.  Nothing here falls back
-to a machine-local folder: when no checkpoint folder is configured, the rank
-tables are only persisted, and a lost executor recomputes them from lineage.
+to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -14,21 +13,24 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of this session, or None when unset.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder of this session.
 
     ``spark.checkpoint.dir`` is honoured when the context starts; a folder set
-    later through the conf is applied to the context here.
+    later through the conf is applied to the context here.  When neither is
+    set, a folder under the warehouse directory (``spark.sql.warehouse.dir``,
+    the location a cluster shares for managed tables) is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/linkrank-checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -38,24 +40,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     them here, so every run writes into a folder it made itself.
     """
     base = checkpoint_dir(spark)
-    if base is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; give an output path explicitly or "
-            "configure a shared checkpoint folder for the cluster"
-        )
     return f"{base.rstrip('/')}/linkrank-{name}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` and return a DataFrame that no longer depends on its plan.
 
-    Uses a reliable checkpoint when the session has a checkpoint folder; else
-    persists to memory and disk (the lineage then stays, but is not re-run).
+    Uses a reliable checkpoint in the session's checkpoint folder.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if checkpoint_dir(df.sparkSession) is None:
-        kept.count()
-        return kept
+    checkpoint_dir(df.sparkSession)
     # The checkpoint writer re-reads the persisted rows instead of recomputing them.
     saved = kept.checkpoint(eager=True)
     kept.unpersist()
