@@ -267,11 +267,13 @@ def rank_graph_rows(
     on_step: Callable[[int, DataFrame], None] | None = None,
     checkpoint_every: int = 3,
     with_links: bool = False,
+    step_with_links: bool = False,
 ) -> tuple[DataFrame, int]:
     """Rank parsed graph rows ``(title, links)`` under each jump factor in ``alphas``.
 
     Returns the ranks after ``iterations`` steps (``title, rank_0..``, plus
-    the kept ``links`` of each title when ``with_links``) and N.
+    the kept ``links`` of each title when ``with_links``) and N.  With
+    ``step_with_links`` the ranks given to ``on_step`` carry the links too.
     """
     for a in alphas:
         check_parameters(a, None, iterations)
@@ -293,7 +295,14 @@ def rank_graph_rows(
             params[f"jump_{i}"] = jump
         g = build_graph(table, [], params, len(alphas), compat, n_parts)
         start = first_ranks(g, scale_by_inv_n=True, compat=compat)
-        ranks = iterate(g, start, iterations, compat, on_step=on_step, checkpoint_every=checkpoint_every)
+        callback = on_step
+        if on_step is not None and step_with_links:
+            links = table.select("title", F.col("kept").alias("links"))
+
+            def callback(k: int, ranks: DataFrame) -> None:
+                on_step(k, ranks.join(links, "title"))
+
+        ranks = iterate(g, start, iterations, compat, on_step=callback, checkpoint_every=checkpoint_every)
         if with_links:
             ranks = cut_lineage(ranks.join(table.select("title", F.col("kept").alias("links")), "title"))
         g.release()
