@@ -42,15 +42,33 @@ from linkrank.operators.rank import check_parameters, update_constants
 from linkrank.session import cut_lineage, keep, partition_count
 
 
+# Settings a ranking run needs: one partition count for every shuffle, and a
+# fixed physical plan.  Adaptive execution would coalesce the shuffles that
+# build the cached graph tables, losing their title partitioning, and then
+# re-shuffle the edges in every iteration.  The run's joins are co-partitioned
+# by construction and its hot keys are absorbed by partial aggregation, so it
+# gives up nothing adaptive execution would add.
+_RUN_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "false",
+}
+
+
 @contextmanager
 def shuffle_partitions(spark: SparkSession, n: int):
-    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it."""
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    """Run a block with ``n`` shuffle partitions and partition-preserving caches, then restore."""
+    settings = {"spark.sql.shuffle.partitions": str(n), **_RUN_SETTINGS}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def senders_from_graph(graph: DataFrame, keys: list[str], compat: bool) -> DataFrame:
@@ -248,8 +266,8 @@ def iterate(
         if k == max_steps or checkpoint_every <= 1 or k % checkpoint_every == 0:
             ranks = cut_lineage(new)
         else:
+            # Computed (and cached) by the job of the next checkpointed step.
             ranks = new.persist(StorageLevel.MEMORY_AND_DISK)
-            ranks.count()
             held.append(ranks)
         if on_step:
             on_step(k, ranks)
@@ -352,13 +370,14 @@ def rank_grouped_rows(
             F.col("steps").cast("int").alias("steps"),
         )
         groups = cut_lineage(groups)
-        max_steps = groups.agg(F.max("steps")).first()[0]
+        bounds = groups.agg(F.min("steps"), F.max("steps")).first()
         g = build_graph(table, keys, groups, 1, resplit_kept, n_parts)
         start = first_ranks(g, scale_by_inv_n=scale_by_inv_n, compat=compat)
-        if max_steps is None:
+        if bounds[1] is None:
             ranks = start.limit(0)
         else:
-            ranks = iterate(g, start, int(max_steps), compat, varying_steps=True, on_step=on_step)
+            varying = bounds[0] != bounds[1]
+            ranks = iterate(g, start, int(bounds[1]), compat, varying_steps=varying, on_step=on_step)
         g.release()
         table.unpersist()
         rows.unpersist()

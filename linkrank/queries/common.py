@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.extract import build_link_graph, extract_pages
+from linkrank.sources.dump import spread_lines
 
 # The standard run: jump probability 0.15 (a damping of 0.85), ten iterations.
 STANDARD_ALPHA = 0.15
@@ -24,9 +25,14 @@ def wiki_lines(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "wiki_lines")
 
 
+def parse_input(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+    """The dump's ``cols`` (plus ``value``), spread over the cores for parsing."""
+    return spread_lines(wiki_lines(spark, folder).select(*cols, "value"))
+
+
 def graph_rows(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Graph rows ``line_id, title, links`` (plus ``extra`` line columns) of the dump."""
-    lines = wiki_lines(spark, folder).select("line_id", *extra, "value")
+    lines = spread_lines(wiki_lines(spark, folder).select("line_id", *extra, "value"))
     return build_link_graph(extract_pages(lines))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import extract as ex
 from linkrank.operators import graph as gr
 from linkrank.plans.parse import run_parse
-from linkrank.queries.common import graph_rows, wiki_lines
+from linkrank.queries.common import graph_rows, parse_input, wiki_lines
 from linkrank.session import scratch_path
 
 
@@ -19,7 +19,7 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Title and body of every well-formed line."""
-    return ex.extract_pages(wiki_lines(spark, folder).select("line_id", "value")).select("line_id", "title", "body")
+    return ex.extract_pages(parse_input(spark, folder, "line_id")).select("line_id", "title", "body")
 
 
 def build_link_graph(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,13 +29,13 @@ def build_link_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines without title or body, with the reason."""
-    lines = wiki_lines(spark, folder).select("line_id", "dump_file", "byte_offset", "value")
+    lines = parse_input(spark, folder, "line_id", "dump_file", "byte_offset")
     return ex.quarantine_malformed_lines(lines).select("line_id", "dump_file", "byte_offset", "reason")
 
 
 def count_pages(spark: SparkSession, folder: str) -> DataFrame:
     """N (well-formed lines) and the number of malformed lines."""
-    return ex.count_pages(wiki_lines(spark, folder).select("value"))
+    return ex.count_pages(parse_input(spark, folder))
 
 
 def parse_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +82,7 @@ def out_degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Titles on two or more well-formed lines: lines, distinct texts, lines with links."""
-    lines = wiki_lines(spark, folder).select("line_id", "value")
+    lines = parse_input(spark, folder, "line_id")
     pages = ex.classify_lines(lines.withColumn("_v", F.col("value"))).where(F.col("reason").isNull())
     rows = ex.build_link_graph(pages.select("title", "_v", "body"))
     return (
@@ -127,7 +127,7 @@ def repeated_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def dump_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per dump file: arrival, lines, malformed lines, pages, links, longest line in bytes."""
-    lines = wiki_lines(spark, folder).select(
+    lines = parse_input(spark, folder, "dump_file", "loaded_at").select(
         "dump_file", "loaded_at", F.octet_length("value").alias("_bytes"), "value"
     )
     classified = ex.classify_lines(lines)
@@ -151,7 +151,7 @@ def dump_file_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row: lines, pages, malformed, titles, ranked titles, links, kept, resolved, self links."""
-    lines = wiki_lines(spark, folder).select("line_id", "value")
+    lines = parse_input(spark, folder, "line_id")
     classified = ex.classify_lines(lines)
     rows = ex.build_link_graph(classified.where(F.col("reason").isNull()).select("title", "body"))
     line_counts = classified.agg(
@@ -197,7 +197,7 @@ def approx_distinct_link_targets(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct titles of well-formed lines (HyperLogLog++)."""
-    pages = ex.extract_pages(wiki_lines(spark, folder).select("value")).select("title")
+    pages = ex.extract_pages(parse_input(spark, folder)).select("title")
     return pages.agg(F.approx_count_distinct("title", 0.01).cast("long").alias("n_titles"))
 
 
