@@ -243,7 +243,7 @@ def iterate(
 ) -> DataFrame:
     """Run steps 2..max_steps from the first-step ranks; returns the last ranks.
 
-    ``on_step(k, ranks)`` sees the materialised ranks after every step k.  With
+    ``on_step(k, ranks)`` receives the ranks after every step k.  With
     ``varying_steps`` a group stops once it has run its own ``steps``.
 
     Every ``checkpoint_every``-th step (and the last) is checkpointed to the
@@ -251,10 +251,14 @@ def iterate(
     their partitioning, so the join with the edges needs no exchange.  A lost
     executor thus recomputes at most ``checkpoint_every - 1`` steps.
     """
-    ranks = cut_lineage(start)
+    # The first ranks are checkpointed with the next checkpointed step unless
+    # every step is checkpointed.
+    ranks = cut_lineage(start) if checkpoint_every <= 1 or max_steps == 1 else keep(start)
+    held: list[DataFrame] = []
     if on_step:
         on_step(1, ranks)
-    held: list[DataFrame] = []
+    if checkpoint_every > 1 and max_steps > 1:
+        held.append(ranks)
     for k in range(2, max_steps + 1):
         if varying_steps:
             done = ranks.where(F.col("steps") < k)

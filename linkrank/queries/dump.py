@@ -83,7 +83,9 @@ def out_degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Titles on two or more well-formed lines: lines, distinct texts, lines with links."""
     lines = parse_input(spark, folder, "line_id")
-    pages = ex.classify_lines(lines.withColumn("_v", F.col("value"))).where(F.col("reason").isNull())
+    # Distinct line texts are counted by their SHA-256 digest, so the shuffle
+    # moves 32 bytes per line instead of whole lines of up to megabytes.
+    pages = ex.classify_lines(lines.withColumn("_v", F.sha2(F.col("value"), 256))).where(F.col("reason").isNull())
     rows = ex.build_link_graph(pages.select("title", "_v", "body"))
     return (
         rows.groupBy("title")
