@@ -5,17 +5,21 @@ byte_offset, loaded_at, value``), for example a file source over the folder
 deliveries land in.  Each line is parsed on its own, so results do not depend
 on how lines are cut into micro-batches.  Every job keeps its progress in a
 checkpoint location and can be stopped and restarted without losing or
-repeating lines:
-
-* ``start_build_graph`` appends each batch's page rows to the graph table and
-  its malformed lines to the quarantine table, one folder per batch id, so a
-  replayed batch rewrites only its own folders;
-* ``start_quarantine`` writes malformed lines through the file sink, whose
-  commit log makes the output exactly-once;
-* ``start_count_pages`` keeps N and the malformed count in streaming state;
+repeating lines, and none of them deletes anything:
+
+* ``start_build_graph`` writes each line once through the file sink (whose
+  commit log makes the output exactly-once) into one table partitioned by
+  ``kind``: ``page`` rows form the graph, ``malformed`` rows the quarantine;
+* ``start_quarantine`` writes only the malformed lines, also through the file sink;
+* ``start_count_pages`` keeps N and the malformed count in streaming state and
+  appends the running row after every batch;
 * ``start_upsert_graph`` keeps the newest revision per title in streaming
   state and appends every batch's changed titles to the page table's change
   log; :func:`read_page_table` reads the current table from it.
+
+A batch replayed after a failure appends the same rows again, which the
+readers collapse: the count reader takes one row of the latest batch, and
+the page table keeps the newest row per title.
 """
 
 from __future__ import annotations
@@ -51,27 +55,43 @@ def _classified(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_build_graph(
-    lines: DataFrame, graph_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Append parsed page rows and quarantined lines per micro-batch."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = _classified(batch).persist()
-        parsed.where(F.col("reason").isNull()).select("line_id", "title", "links").write.mode("overwrite").parquet(
-            f"{graph_path}/batch_id={batch_id}"
-        )
-        parsed.where(F.col("reason").isNotNull()).select("line_id", "dump_file", "byte_offset", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine_path}/batch_id={batch_id}")
-        parsed.unpersist()
-
-    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+def start_build_graph(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Parse arriving lines once; page rows and malformed lines go to one exactly-once table."""
+    parsed = _classified(lines).select(
+        "line_id",
+        "title",
+        "links",
+        "dump_file",
+        "byte_offset",
+        "reason",
+        F.when(F.col("reason").isNull(), F.lit("page")).otherwise(F.lit("malformed")).alias("kind"),
+    )
+    writer = (
+        parsed.writeStream.format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+        .partitionBy("kind")
+        .outputMode("append")
+    )
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
+def read_graph_table(spark: SparkSession, output: str) -> DataFrame:
+    """Graph rows ``line_id, title, links`` written by :func:`start_build_graph`."""
+    return spark.read.parquet(output).where(F.col("kind") == "page").select("line_id", "title", "links")
+
+
+def read_quarantine_table(spark: SparkSession, output: str) -> DataFrame:
+    """Malformed lines ``line_id, dump_file, byte_offset, reason`` written by :func:`start_build_graph`."""
+    return (
+        spark.read.parquet(output)
+        .where(F.col("kind") == "malformed")
+        .select("line_id", "dump_file", "byte_offset", "reason")
+    )
+
+
 def start_quarantine(lines: DataFrame, quarantine_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Divert malformed lines to a quarantine table through the exactly-once file sink."""
     bad = classify_lines(lines.select("line_id", "dump_file", "byte_offset", "value")).where(
@@ -97,9 +117,7 @@ def start_count_pages(lines: DataFrame, counts_path: str, checkpoint: str, trigg
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{counts_path}/batch={batch_id}"
-        )
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(counts_path)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if trigger:
@@ -111,7 +129,7 @@ def read_running_count(spark: SparkSession, counts_path: str) -> DataFrame:
     """The latest running count row written by :func:`start_count_pages`."""
     rows = spark.read.parquet(counts_path)
     latest = rows.agg(F.max("batch_id")).scalar()
-    return rows.where(F.col("batch_id") == latest).select("n_pages", "n_malformed")
+    return rows.where(F.col("batch_id") == latest).select("n_pages", "n_malformed").limit(1)
 
 
 def start_upsert_graph(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -126,7 +144,7 @@ def start_upsert_graph(lines: DataFrame, table_path: str, checkpoint: str, trigg
     changed = newest.select("title", "n.line_id", "n.revised_at", "n.loaded_at", "n.links")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        batch.write.mode("append").parquet(table_path)
 
     writer = changed.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if trigger:
@@ -136,5 +154,5 @@ def start_upsert_graph(lines: DataFrame, table_path: str, checkpoint: str, trigg
 
 def read_page_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current title-keyed page table: the newest row per title over the change log."""
-    log = spark.read.parquet(table_path).drop("batch")
+    log = spark.read.parquet(table_path)
     return merge_pages(None, log).select("title", "line_id", "revised_at", "links")

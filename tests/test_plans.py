@@ -1,6 +1,5 @@
 """Plan checks: built-in expressions only, and one shuffle per rank iteration."""
 
-from pyspark.sql import functions as F
 
 from linkrank.operators.extract import parse_dump
 from linkrank.plans import engine
