@@ -249,13 +249,13 @@ def write_state_files(state: DataFrame, out: str) -> None:
 def monte_carlo_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Rank estimates from 16 random surfers per ranked page, next to the exact fixed point.
 
-    ``rank`` is the surfer estimate; ``exact`` the same update iterated 60
+    ``rank`` is the surfer estimate; ``exact`` the same update iterated 40
     times, for judging the estimate's error.
     """
     from linkrank.plans.montecarlo import monte_carlo_ranks as surf
 
     graph = _graph(spark, folder)
-    exact, n = rank_graph_rows(graph, [STANDARD_ALPHA], 60, with_links=True)
+    exact, n = rank_graph_rows(graph, [STANDARD_ALPHA], 40, with_links=True)
     kept = exact.select("title", "links")
     est = surf(kept, n, STANDARD_ALPHA)
     return est.join(exact.select("title", F.col("rank_0").alias("exact")), "title").select(

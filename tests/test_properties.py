@@ -63,3 +63,23 @@ def test_state_keeps_greatest_list(spark):
     rows = [("A", ["B"]), ("A", ["C", "A"]), ("A", []), ("B", ["A"])]
     state = {r.title: list(r.links) for r in compute_ranks(as_df(spark, rows), 0.15, 2).collect()}
     assert state == {"A": ["C", "A"], "B": ["A"]}
+
+
+def test_hot_title_and_hub_target(spark):
+    """One title on a third of the rows, and a hub most links point to (made-up data)."""
+    rows = [("Hot", [f"P{i % 7}", "Hub"]) for i in range(40)]
+    rows += [(f"P{i}", ["Hub", f"P{(i + 1) % 20}"]) for i in range(20)]
+    rows += [(f"Q{i}", ["Hub"] * (i % 3 + 1)) for i in range(40)]
+    rows += [("Hub", ["Hot"]), ("Hot", [])]
+    df = as_df(spark, rows).repartition(6)
+    got = {r.title: r.rank for r in pagerank(df, 0.15, 6).collect()}
+    assert got == pytest.approx(brute.rank(rows, 0.15, 6), rel=1e-12)
+
+
+def test_setup_aggregations_are_partial(spark):
+    from linkrank.plans import engine
+
+    rows = engine.senders_from_graph(as_df(spark, [("A", ["B"]), ("A", ["C"]), ("B", [])]), [], False)
+    table, _ = engine.aggregate_senders(rows, [])
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan and "partial_max" in plan
