@@ -119,3 +119,42 @@ def repeated_links(kept: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
+
+
+def normalised_link(dst: F.Column) -> F.Column:
+    """A link text as a wiki resolves it: no piped label, no section, underscores
+    as spaces, no surrounding spaces, an ASCII first letter in upper case."""
+    target = F.substring_index(F.substring_index(dst, "|", 1), "#", 1)
+    target = F.trim(F.regexp_replace(target, "_", " "), F.lit(" "))
+    first = F.substring(target, 1, 1)
+    first = F.when(first.rlike("^[a-z]$"), F.upper(first)).otherwise(first)
+    return F.concat(first, F.substring(target, 2, 1 << 30))
+
+
+def unresolved_link_fixes(kept: DataFrame, titles: DataFrame) -> DataFrame:
+    """Unresolved link texts that name an existing page once normalised.
+
+    ``(target, resolves_to, occurrences, sources)``: the rank these links
+    lose would reach ``resolves_to`` if the dump linked it exactly.
+    """
+    pages = titles.select(F.col("title").alias("resolves_to")).distinct()
+    unresolved = unresolved_links(kept, titles)
+    candidates = unresolved.select("target", normalised_link(F.col("target")).alias("resolves_to"), "occurrences", "sources")
+    return candidates.where(F.col("resolves_to") != F.col("target")).join(pages, "resolves_to").select(
+        "target", "resolves_to", "occurrences", "sources"
+    )
+
+
+# Namespace prefixes of wiki page titles (a title "Category:Rivers" is in
+# namespace "Category"); titles without one of these prefixes are articles.
+NAMESPACES = [
+    "Talk", "User", "User talk", "Project", "Project talk", "File", "File talk", "MediaWiki",
+    "MediaWiki talk", "Template", "Template talk", "Help", "Help talk", "Category", "Category talk",
+]
+
+
+def namespace_of(title: F.Column) -> F.Column:
+    """The namespace of a title, or '' for an article."""
+    prefix = F.substring_index(title, ":", 1)
+    has = (F.instr(title, ":") > 0) & prefix.isin(*NAMESPACES)
+    return F.when(has, prefix).otherwise(F.lit(""))

@@ -215,3 +215,9 @@ def approx_top_link_targets(spark: SparkSession, folder: str) -> DataFrame:
     total = edges.agg(F.count(F.lit(1))).scalar()
     heavy = counts.where(F.col("est_count") * 200 >= total)
     return heavy.orderBy(F.col("est_count").desc(), "target").limit(50).select("target", "est_count")
+
+
+def unresolved_link_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Unresolved links of the ranked graph that name a page once normalised."""
+    kept, titles = _kept_and_titles(spark, folder)
+    return gr.unresolved_link_fixes(kept, titles)

@@ -351,3 +351,28 @@ FROM ({_ranked(0.15, 10, "SELECT title, rank FROM r10")}) a
 FULL OUTER JOIN (WITH {CLASSIFIED_CTE}, {compat_rank_ctes(0.15, 10)} SELECT title, rank FROM c10) b USING (title)
 WHERE a.rank IS NULL OR b.rank IS NULL OR abs(a.rank - b.rank) > 1e-6 * greatest(abs(a.rank), abs(b.rank))
 """
+
+# Unresolved link texts that name a page after removing label and section,
+# turning underscores into spaces, trimming spaces and upper-casing an ASCII first letter.
+UNRESOLVED_LINK_FIXES_SQL = _with(
+    """SELECT target, resolves_to, occurrences, sources FROM (
+         SELECT dst AS target, count(*) AS occurrences, count(DISTINCT title) AS sources,
+                CASE WHEN regexp_full_match(left(n, 1), '[a-z]') THEN upper(left(n, 1)) ELSE left(n, 1) END || substr(n, 2) AS resolves_to
+         FROM (SELECT title, dst, trim(replace(split_part(split_part(dst, '|', 1), '#', 1), '_', ' '), ' ') AS n FROM kept_edges)
+         WHERE dst NOT IN (SELECT title FROM page_titles)
+         GROUP BY dst, n)
+       WHERE resolves_to <> target AND resolves_to IN (SELECT title FROM page_titles)""",
+    _KEPT,
+)
+
+_NAMESPACES = "'Talk', 'User', 'User talk', 'Project', 'Project talk', 'File', 'File talk', 'MediaWiki', 'MediaWiki talk', 'Template', 'Template talk', 'Help', 'Help talk', 'Category', 'Category talk'"
+
+# Ranked pages and rank mass per namespace.
+RANK_BY_NAMESPACE_SQL = _ranked(
+    0.15,
+    10,
+    f"""SELECT CASE WHEN strpos(title, ':') > 0 AND split_part(title, ':', 1) IN ({_NAMESPACES})
+                   THEN split_part(title, ':', 1) ELSE '' END AS namespace,
+              count(*) AS n_titles, round(sum(rank), 10) AS rank_sum, round(max(rank), 10) AS max_rank
+       FROM r10 GROUP BY 1""",
+)

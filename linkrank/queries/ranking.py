@@ -261,3 +261,13 @@ def monte_carlo_ranks(spark: SparkSession, folder: str) -> DataFrame:
     return est.join(exact.select("title", F.col("rank_0").alias("exact")), "title").select(
         "title", rounded("rank"), "visits", rounded("exact")
     )
+
+
+def rank_by_namespace(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked pages and rank mass per title namespace ('' for articles)."""
+    state, _ = _final_ranks(spark, folder)
+    return (
+        state.groupBy(gr.namespace_of(F.col("title")).alias("namespace"))
+        .agg(F.count(F.lit(1)).alias("n_titles"), F.sum("rank").alias("rank_sum"), F.max("rank").alias("max_rank"))
+        .select("namespace", "n_titles", rounded("rank_sum"), rounded("max_rank"))
+    )
