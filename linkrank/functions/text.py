@@ -119,8 +119,10 @@ def trim_control(text: Column) -> Column:
 def parse_jump_factor(raw: Column) -> Column:
     """A typed jump factor as a double, or null when it is not a decimal number."""
     t = trim_control(raw)
-    number = F.regexp_replace(t, "[fFdD]$", "")
-    return F.when(t.rlike(TYPED_DECIMAL_PATTERN), number.try_cast("double"))
+    value = F.regexp_replace(t, "[fFdD]$", "").try_cast("double")
+    # A literal too large for a double reads as infinity, which is no valid number.
+    finite = F.abs(value) < F.lit(float("inf"))
+    return F.when(t.rlike(TYPED_DECIMAL_PATTERN) & finite, value)
 
 
 def parse_int_argument(raw: Column) -> Column:
