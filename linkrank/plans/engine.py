@@ -8,19 +8,22 @@ builds plans; rows stay in the executors.
 Plan shape
 ----------
 Setup, once:
-  * every sending row becomes messages: one to its own title carrying its
-    link list, one per link occurrence carrying its share.  A single
-    aggregation by title gives, per title, the greatest list, the number of
-    rows and the unscaled first-step total (map-side partial aggregation
-    collapses hot titles and hub targets before the shuffle);
-  * that table is checkpointed; the ranked titles (nodes) and their weighted
-    edges ``(title, dst, count, degree)`` are hash-partitioned by title on the
-    same partition count and persisted.
+  * the sending rows (parsed graph rows, or stored state lines) are persisted
+    and feed two aggregations: the first step's shares summed per target (a
+    hash aggregation with map-side partial sums, so a hub target reaches the
+    shuffle as one row per map task) and the kept list per title (an array
+    maximum, also partial per map task, so a title repeated on many lines is
+    collapsed before the shuffle).  Joined per title they give the ranked
+    titles with their first-step totals;
+  * the ranked titles (nodes) and their weighted edges
+    ``(title, dst, count, degree)`` are hash-partitioned by title on the same
+    partition count and persisted.
 
 Per iteration:
   ranks JOIN edges on title (co-partitioned)  ->  partial sums by target  ->
   exchange  ->  final sums  ->  nodes LEFT JOIN sums (co-partitioned)  ->
-  new ranks, checkpointed to cut the lineage.
+  new ranks, persisted; every few steps they are checkpointed to cut the
+  lineage.
 
 A title's edge list comes from one dump line, so no title can own more than
 one line's worth of edges; the skew that matters (hub targets, a title repeated
@@ -187,10 +190,6 @@ def build_graph(
     return RankGraph(keys, nodes, edges, n_variants, num_partitions)
 
 
-def _rank_cols(n: int) -> list[str]:
-    return [f"rank_{i}" for i in range(n)]
-
-
 def first_ranks(g: RankGraph, scale_by_inv_n: bool, compat: bool) -> DataFrame:
     """Ranks after the first step, from the aggregated first-step totals."""
     received = F.col("u") * F.col("inv_n") if scale_by_inv_n else F.col("u")

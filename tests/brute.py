@@ -12,10 +12,6 @@ def resplit(links: list[str]) -> list[str]:
     return parts
 
 
-def utf16(s: str) -> bytes:
-    return s.encode("utf-16-be")
-
-
 def rank(rows: list[tuple[str, list[str]]], alpha: float, iterations: int, compat: bool = False) -> dict[str, float]:
     n = len(rows)
     if compat:
