@@ -55,3 +55,12 @@ def test_surfer_estimate_close_to_fixed_point(spark):
     exact = brute.rank(rows, 0.15, 80)
     for t, v in exact.items():
         assert abs(est[t] - v) / v < 0.1
+
+
+def test_plan_size_does_not_grow_with_iterations(spark):
+    g = spark.createDataFrame([("A", ["B", "C"]), ("B", ["C"]), ("C", ["A"])], "title string, links array<string>")
+    sizes = []
+    for k in (4, 13):
+        ranks, _ = engine.rank_graph_rows(g, [0.15], k)
+        sizes.append(len(ranks._jdf.queryExecution().analyzed().toString().split("\n")))
+    assert sizes[0] == sizes[1]
