@@ -1,8 +1,9 @@
 """Column expressions for page-dump lines, stored state lines and run arguments.
 
 Everything here is a built-in Spark expression, so it runs inside whole-stage
-codegen.  Spark's regular expressions are Java's, so ``.`` stops at the same
-line terminators (LF, CR, U+0085, U+2028, U+2029) as the original line parser.
+codegen.  Spark's regular expressions are Java's, so ``.`` stops at line
+terminators (LF, CR, U+0085, U+2028, U+2029): an element spanning one is not
+matched.
 """
 
 from __future__ import annotations

@@ -38,7 +38,7 @@ def rank_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_pages_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """The standard run with the original job's text encoding and float constants."""
+    """The standard run in compat mode: text-state link targets and single-precision constants."""
     ranking = pr.pagerank(_graph(spark, folder), STANDARD_ALPHA, STANDARD_ITERATIONS, compat=True)
     return ranking.select("title", rounded("rank"))
 
