@@ -338,7 +338,7 @@ def compat_rank_ctes(alpha: float, iterations: int) -> str:
     return ",\n".join(parts)
 
 
-# The standard run with the original job's encoding.
+# The standard run in compat mode.
 RANK_PAGES_COMPAT_SQL = f"""
 WITH {CLASSIFIED_CTE}, {compat_rank_ctes(0.15, 10)}
 SELECT title, round(rank, 10) AS rank FROM c10
