@@ -9,7 +9,8 @@ from linkrank.operators import extract as ex
 from linkrank.operators import graph as gr
 from linkrank.plans.parse import run_parse
 from linkrank.queries.common import graph_rows, parse_input, wiki_lines
-from linkrank.session import scratch_path
+from linkrank.functions.text import links_of
+from linkrank.session import cut_lineage, scratch_path
 
 
 def read_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,8 +155,13 @@ def dump_file_report(spark: SparkSession, folder: str) -> DataFrame:
 def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row: lines, pages, malformed, titles, ranked titles, links, kept, resolved, self links."""
     lines = parse_input(spark, folder, "line_id")
-    classified = ex.classify_lines(lines)
-    rows = ex.build_link_graph(classified.where(F.col("reason").isNull()).select("title", "body"))
+    # Parsed once: every count below reads this slim table, not the dump.
+    classified = cut_lineage(
+        ex.classify_lines(lines).select(
+            "title", F.col("reason"), F.when(F.col("reason").isNull(), links_of(F.col("body"))).alias("links")
+        )
+    )
+    rows = classified.where(F.col("reason").isNull()).select("title", "links")
     line_counts = classified.agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("n_pages"),
