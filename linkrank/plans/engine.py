@@ -25,6 +25,12 @@ Per iteration:
   new ranks, persisted; every few steps they are checkpointed to cut the
   lineage.
 
+Inputs should not be checkpoint scans joined into both the nodes and the
+edges: an iteration's plan holds the graph tables twice, the analyzer gives
+one copy of such a scan new attribute ids, and that copy then misses the
+cache.  Parameters are therefore joined into the nodes only, from a
+persisted table.
+
 A title's edge list comes from one dump line, so no title can own more than
 one line's worth of edges; the skew that matters (hub targets, a title repeated
 on many lines) is absorbed by partial aggregation.
@@ -180,7 +186,7 @@ def build_graph(
     )
     targets = resplit_links("kept") if resplit_kept else F.col("kept")
     edges = (
-        base.select(*part, targets.alias("targets"))
+        table.select(*part, targets.alias("targets"))
         .repartition(num_partitions, *part)
         .select(*part, F.explode("targets").alias("dst"), F.size("targets").alias("deg"))
         .groupBy(*part, "dst", "deg")
@@ -372,7 +378,9 @@ def rank_grouped_rows(
             (F.lit(1.0) / F.col("n_pages").cast("double")).alias("inv_n"),
             F.col("steps").cast("int").alias("steps"),
         )
-        groups = cut_lineage(groups)
+        # Persisted, not checkpointed: an iteration's plan holds this table
+        # twice, and a re-instanced checkpoint scan would miss the caches built on it.
+        groups = keep(groups)
         bounds = groups.agg(F.min("steps"), F.max("steps")).first()
         g = build_graph(table, keys, groups, 1, resplit_kept, n_parts)
         start = first_ranks(g, scale_by_inv_n=scale_by_inv_n, compat=compat)
@@ -382,6 +390,7 @@ def rank_grouped_rows(
             varying = bounds[0] != bounds[1]
             ranks = iterate(g, start, int(bounds[1]), compat, varying_steps=varying, on_step=on_step)
         g.release()
+        groups.unpersist()
         table.unpersist()
         rows.unpersist()
     return ranks.select(*keys, "title", F.col("rank_0").alias("rank"))
