@@ -1,5 +1,6 @@
 """Plan checks: built-in expressions only, and one shuffle per rank iteration."""
 
+from pyspark.sql import functions as F
 
 from linkrank.operators.extract import parse_dump
 from linkrank.plans import engine
@@ -64,3 +65,29 @@ def test_plan_size_does_not_grow_with_iterations(spark):
         ranks, _ = engine.rank_graph_rows(g, [0.15], k)
         sizes.append(len(ranks._jdf.queryExecution().analyzed().toString().split("\n")))
     assert sizes[0] == sizes[1]
+
+
+def test_grouped_iteration_reuses_cached_graph(spark):
+    rows = [(g, t, links) for g in (1, 2) for t, links in [("A", ["B", "C"]), ("B", ["C"]), ("C", ["A"]), ("D", [])]]
+    g = spark.createDataFrame(rows, "grp long, title string, links array<string>")
+    keys = ["grp"]
+    with engine.shuffle_partitions(spark, 4):
+        senders = engine.keep(engine.senders_from_graph(g, keys, False))
+        table, groups = engine.aggregate_senders(senders, keys)
+        table = engine.keep(table)
+        groups = engine.keep(
+            groups.select(
+                *keys,
+                *engine.constant_columns(F.lit(0.15), F.col("n_rows"), False, 0),
+                (F.lit(1.0) / F.col("n_rows")).alias("inv_n"),
+                F.lit(3).alias("steps"),
+            )
+        )
+        graph = engine.build_graph(table, keys, groups, 1, False, 4)
+        start = engine.keep(engine.first_ranks(graph, True, False))
+        start.count()
+        step = engine.next_ranks(graph, start, False)
+        step.collect()
+        found = exchanges_outside_caches(step._jdf.queryExecution().executedPlan().toString())
+        assert len(found) == 1 and "hashpartitioning(grp" in found[0]
+        graph.release()
