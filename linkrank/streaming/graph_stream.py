@@ -133,7 +133,12 @@ def read_running_count(spark: SparkSession, counts_path: str) -> DataFrame:
 
 
 def start_upsert_graph(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the newest revision per title; append each batch's changed titles to the change log."""
+    """Keep the newest revision per title; append each batch's changed titles to the change log.
+
+    The streaming state holds one row per title with its link list; for a
+    large wiki, run it with the RocksDB state store provider
+    (``spark.sql.streaming.stateStore.providerClass``) so state lives on disk.
+    """
     timed = lines.select("line_id", "loaded_at", revised_at(F.col("value")).alias("revised_at"), "value")
     c = classify_lines(timed).where(F.col("reason").isNull())
     rows = c.select("title", "line_id", "revised_at", "loaded_at", links_of(F.col("body")).alias("links"))
