@@ -48,7 +48,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import resplit_links
 from linkrank.operators.rank import check_parameters, update_constants
-from linkrank.session import cut_lineage, keep, partition_count
+from linkrank.session import cut_lineage, keep, partition_count, written_table
 
 
 # Settings a ranking run needs: one partition count for every shuffle, and a
@@ -217,11 +217,16 @@ def _with_send(ranks: DataFrame, n: int, compat: bool) -> DataFrame:
     return ranks.select(*keep, *sends)
 
 
-def next_ranks(g: RankGraph, ranks: DataFrame, compat: bool) -> DataFrame:
-    """One iteration: ranks along the edges, summed per target, restricted to the nodes."""
+def next_ranks(g: RankGraph, ranks: DataFrame, compat: bool, step: int | None = None) -> DataFrame:
+    """One iteration: ranks along the edges, summed per target, restricted to the nodes.
+
+    With ``step``, groups whose ``steps`` is below it are finished: they send
+    nothing and keep their previous ranks (joined back, co-partitioned).
+    """
     part = [*g.keys, "title"]
     sends = [F.col(f"send_{i}") for i in range(g.n_variants)]
-    contrib = ranks.select(*part, *sends).hint("shuffle_hash").join(g.edges, part).select(
+    senders = ranks if step is None else ranks.where(F.col("steps") >= step)
+    contrib = senders.select(*part, *sends).hint("shuffle_hash").join(g.edges, part).select(
         *g.keys,
         F.col("dst").alias("title"),
         *[(F.col(f"send_{i}") * F.col("c") / F.col("deg")).alias(f"x_{i}") for i in range(g.n_variants)],
@@ -229,11 +234,14 @@ def next_ranks(g: RankGraph, ranks: DataFrame, compat: bool) -> DataFrame:
     sums = contrib.groupBy(*part).agg(*[F.sum(f"x_{i}").alias(f"s_{i}") for i in range(g.n_variants)])
     joined = g.nodes.join(sums.hint("shuffle_hash"), part, "left")
     cols = [
-        (F.col(f"one_minus_alpha_{i}") * F.coalesce(F.col(f"s_{i}"), F.lit(0.0)) + F.col(f"jump_{i}")).alias(
-            f"rank_{i}"
-        )
+        F.col(f"one_minus_alpha_{i}") * F.coalesce(F.col(f"s_{i}"), F.lit(0.0)) + F.col(f"jump_{i}")
         for i in range(g.n_variants)
     ]
+    if step is not None:
+        old = ranks.select(*part, *[F.col(f"rank_{i}").alias(f"old_{i}") for i in range(g.n_variants)])
+        joined = joined.join(old.hint("shuffle_hash"), part, "left")
+        cols = [F.when(F.col("steps") >= step, c).otherwise(F.col(f"old_{i}")) for i, c in enumerate(cols)]
+    cols = [c.alias(f"rank_{i}") for i, c in enumerate(cols)]
     return _with_send(joined.select(*part, *cols, "inv_n", "steps"), g.n_variants, compat)
 
 
@@ -265,13 +273,7 @@ def iterate(
     if checkpoint_every > 1 and max_steps > 1:
         held.append(ranks)
     for k in range(2, max_steps + 1):
-        if varying_steps:
-            done = ranks.where(F.col("steps") < k)
-            active = ranks.where(F.col("steps") >= k)
-            stepped = next_ranks(g, active, compat).where(F.col("steps") >= k)
-            new = done.unionByName(stepped)
-        else:
-            new = next_ranks(g, ranks, compat)
+        new = next_ranks(g, ranks, compat, step=k if varying_steps else None)
         if k == max_steps or checkpoint_every <= 1 or k % checkpoint_every == 0:
             ranks = cut_lineage(new)
         else:
@@ -360,7 +362,10 @@ def rank_grouped_rows(
     spark = senders.sparkSession
     n_parts = partition_count(spark, num_partitions)
     with shuffle_partitions(spark, n_parts):
-        rows = keep(senders)
+        # Grouped inputs come from long plans (stored-state parsing, run
+        # status, snapshot expansion); a written table keeps each step's plan
+        # short, which is what the driver spends its time analysing.
+        rows = keep(written_table(senders, "senders"))
         table, groups = aggregate_senders(rows, keys)
         table = keep(table)
         groups = groups.withColumnRenamed("n_rows", "_rows")

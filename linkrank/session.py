@@ -72,3 +72,15 @@ def keep(df: DataFrame) -> DataFrame:
     a lost partition is cheaper than writing a checkpoint.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, but the result is a file scan: plans
+    that hold it more than once still match the caches built on it, which a
+    re-instanced checkpoint scan does not.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
