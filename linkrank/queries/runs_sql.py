@@ -144,3 +144,45 @@ start_state AS (SELECT s.run_id, s.title, s.rank, s.links FROM state_lines s JOI
 sent AS (SELECT run_id, unnest(links) AS dst, rank / len(links) AS share FROM start_state WHERE len(links) > 0),
 received AS (SELECT run_id, dst AS title, sum(share) AS received FROM sent GROUP BY run_id, dst)""",
 )
+
+
+def resume_run_sql(max_steps: int = 40) -> str:
+    """Resumed runs' final ranks, with a chain of ``max_steps`` step CTEs.
+
+    Runs with more steps left than ``max_steps`` are beyond what this SQL can
+    state; a run that has done its own steps keeps its ranks in later CTEs.
+    """
+    steps = [
+        """todo AS (SELECT run_id, alpha, n_pages, last_complete AS j, iterations - last_complete AS steps
+         FROM status WHERE valid AND n_pages IS NOT NULL AND last_complete IS NOT NULL)""",
+        """start_lines AS (SELECT s.run_id, s.title, s.links, s.has_links, t.j = 0 AS from_parse,
+         CASE WHEN t.j = 0 THEN 1.0::DOUBLE / t.n_pages ELSE s.rank END AS w
+         FROM state_lines s JOIN todo t ON s.run_id = t.run_id AND s.iteration = t.j WHERE t.steps >= 1)""",
+        """vk AS (SELECT run_id, title, max(links) AS links FROM start_lines
+         WHERE NOT from_parse OR has_links GROUP BY run_id, title)""",
+        "ve AS (SELECT run_id, title AS src, unnest(links) AS dst, len(links)::DOUBLE AS deg FROM vk)",
+        """recv1 AS (SELECT run_id, dst AS title, sum(share) AS s FROM (
+           SELECT run_id, unnest(links) AS dst, w / len(links) AS share FROM start_lines WHERE len(links) > 0
+           UNION ALL SELECT run_id, title AS dst, w AS share FROM start_lines WHERE from_parse AND NOT has_links)
+         GROUP BY run_id, dst)""",
+        """q1 AS MATERIALIZED (SELECT v.run_id, v.title, (1.0::DOUBLE - t.alpha) * coalesce(r.s, 0.0) + t.alpha / t.n_pages AS rank
+         FROM vk v JOIN todo t USING (run_id) LEFT JOIN recv1 r USING (run_id, title))""",
+    ]
+    for k in range(2, max_steps + 1):
+        steps.append(
+            f"""q{k} AS MATERIALIZED (SELECT v.run_id, v.title,
+             CASE WHEN t.steps >= {k} THEN (1.0::DOUBLE - t.alpha) * coalesce(r.s, 0.0) + t.alpha / t.n_pages ELSE p.rank END AS rank
+             FROM vk v JOIN todo t USING (run_id) JOIN q{k - 1} p USING (run_id, title)
+             LEFT JOIN (SELECT e.run_id, e.dst AS title, sum(p2.rank / e.deg) AS s FROM ve e
+                        JOIN q{k - 1} p2 ON p2.run_id = e.run_id AND p2.title = e.src GROUP BY e.run_id, e.dst) r
+             USING (run_id, title))"""
+        )
+    body = f"""SELECT run_id, title, round(rank, 10) AS rank FROM q{max_steps}
+    UNION ALL
+    SELECT DISTINCT s.run_id, s.title, round(s.rank, 10) FROM state_lines s JOIN todo t
+      ON s.run_id = t.run_id AND s.iteration = t.j WHERE t.steps = 0"""
+    return _with(body, _ARGS_CTE, _STATE_CTE, _STATUS_CTE, ",\n".join(steps))
+
+
+# Stopped runs finished from their last complete iteration (runs with at most 40 steps left).
+RESUME_RUN_SQL = resume_run_sql(40)
