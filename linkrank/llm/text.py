@@ -28,6 +28,12 @@ def document_texts(spark: SparkSession, folder: str) -> DataFrame:
     return text_rows(table(spark, folder, "documents"))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with a number where ``df`` already has such a column."""
+    taken = {c.lower() for c in df.columns}
+    return next(n for n in (name, *(f"{name}{i}" for i in range(len(taken) + 1))) if n.lower() not in taken)
+
+
 def batch(columns: dict) -> pa.RecordBatch:
     """An Arrow batch from named lists, numpy arrays or Arrow arrays."""
     arrays = [c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()]
