@@ -283,12 +283,13 @@ def strip_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     All other columns and all rows stay; null texts stay null.
     """
     rows, spans = _with_spans(docs, id_col, text_col)
+    columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for part in (b.slice(i, 200) for i in range(0, len(b), 200)):
                 texts = [kept.decode("utf-8", "ignore") if text.is_valid else None for text, (_, kept, _, _) in zip(part.column(text_col), _cut_texts(part, text_col, spans))]
-                yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == text_col else part.column(c) for c in docs.columns], names=docs.columns)
+                yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == text_col else part.column(c) for c in columns], names=columns)
 
     return rows.mapInArrow(run, docs.schema)
 
