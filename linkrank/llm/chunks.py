@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.llm.text import batch, document_texts, text_rows
-from linkrank.llm.tokens import PieceIds, tokenizer_path
+from linkrank.llm.tokens import PieceIds, SpacedIds, byte_characters, tokenizer_path
 
 #: Bytes that the rolling hash sees, and a chunk's mean length in bytes (a power of two).
 WINDOW, MEAN = 16, 256
@@ -29,6 +29,7 @@ REMEMBERED = 100_000
 
 # The tokenizer's own split rule starts a new piece at such a space, whatever stands further off.
 _AGREES = re.compile(r"(?<=\S) (?=\S)")
+_DOUBLE = re.compile(r"\s\s")
 _PIECES = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -54,7 +55,8 @@ class ChunkEncoder:
     """Encodes whole texts exactly as the tokenizer does, reusing the ids of chunks seen before."""
 
     def __init__(self, path: str):
-        self.ids = PieceIds(path)
+        self.ids = PieceIds(path, lower_case=False)
+        self.spaced = SpacedIds(self.ids)
         self.chunks: dict[bytes, tuple[str, bytes, str] | str] = {}
 
     @staticmethod
@@ -64,7 +66,11 @@ class ChunkEncoder:
 
     def window(self, text: str) -> bytes:
         """Ids of a text that starts and ends where separate encodings agree."""
-        return b"".join(map(self.ids.__getitem__, _PIECES.split(text))) if text else b""
+        if _DOUBLE.search(text):
+            return b"".join(map(self.ids.__getitem__, _PIECES.split(text)))
+        # Without white space side by side, every space starts a piece.
+        first, *others = text.split(" ")
+        return (self.ids[first] if first else b"") + b"".join(map(self.spaced.__getitem__, others))
 
     def chunk(self, raw: bytes) -> tuple[str, bytes, str] | str:
         """A chunk's text before its first place of agreement, the ids from there to the last, and the rest.
@@ -106,14 +112,8 @@ class ChunkEncoder:
 
 @lru_cache(maxsize=4)
 def token_bytes(path: str) -> list[bytes]:
-    """The bytes that each id stands for, by the byte-level alphabet.
-
-    Printable Latin-1 characters stand for their own byte; the other bytes
-    follow in order from U+0100.  Added tokens stand for their text.
-    """
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(plain)]
-    byte_of = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    """The bytes that each id stands for; added tokens stand for their text."""
+    byte_of = {c: b for b, c in enumerate(byte_characters())}
     with open(path, encoding="utf-8") as f:
         stored = json.load(f)
     added = {t["id"]: t["content"].encode("utf-8") for t in stored["added_tokens"]}
