@@ -1,35 +0,0 @@
-"""Column expressions shared by the operators."""
-
-from linkrank.functions.text import (
-    body_match,
-    body_of,
-    clean_line,
-    format_rank,
-    join_link_text,
-    links_of,
-    parse_decimal,
-    parse_int_argument,
-    parse_jump_factor,
-    resplit_links,
-    split_link_text,
-    title_match,
-    title_of,
-    utf16_order_key,
-)
-
-__all__ = [
-    "body_match",
-    "body_of",
-    "clean_line",
-    "format_rank",
-    "join_link_text",
-    "links_of",
-    "parse_decimal",
-    "parse_int_argument",
-    "parse_jump_factor",
-    "resplit_links",
-    "split_link_text",
-    "title_match",
-    "title_of",
-    "utf16_order_key",
-]

@@ -27,11 +27,11 @@ LINK_SEPARATOR = "//"
 FIELD_SEPARATOR = "\t"
 
 # A decimal number as Java's Double.toString prints it: 0.0123, 4.5E-4, 1.0.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A typed jump factor: a decimal number with an optional f/F/d/D suffix.
-TYPED_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?$"
+TYPED_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?\z"
 # A typed integer argument: optional sign, ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Characters up to U+0020, which Java's String.trim removes at both ends.
 CONTROL_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
 

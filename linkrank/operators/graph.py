@@ -145,16 +145,6 @@ def unresolved_link_fixes(kept: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
-# Namespace prefixes of wiki page titles (a title "Category:Rivers" is in
-# namespace "Category"); titles without one of these prefixes are articles.
-NAMESPACES = [
-    "Talk", "User", "User talk", "Project", "Project talk", "File", "File talk", "MediaWiki",
-    "MediaWiki talk", "Template", "Template talk", "Help", "Help talk", "Category", "Category talk",
-]
-
-
 def namespace_of(title: F.Column) -> F.Column:
-    """The namespace of a title, or '' for an article."""
-    prefix = F.substring_index(title, ":", 1)
-    has = (F.instr(title, ":") > 0) & prefix.isin(*NAMESPACES)
-    return F.when(has, prefix).otherwise(F.lit(""))
+    """What stands before a title's first colon ("Category" in "Category:Rivers"), or '' without one."""
+    return F.when(F.instr(title, ":") > 0, F.substring_index(title, ":", 1)).otherwise(F.lit(""))

@@ -16,6 +16,8 @@ choices.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,16 +37,16 @@ def monte_carlo_ranks(
     n_pages: int,
     alpha: float,
     walkers: int = 16,
-    max_steps: int = 40,
     seed: int = 7,
     checkpoint_every: int = 5,
 ) -> DataFrame:
     """Estimated ranks ``title, rank, visits`` of the ranked titles.
 
     ``kept`` holds one kept link list per ranked title (``title, links``).
-    Walks are cut after ``max_steps`` moves, which biases the estimate down
-    by at most ``(1 - alpha) ** max_steps`` relative.
+    Walks go on until every surfer has stopped, so ``alpha`` must be above 0.
     """
+    if not alpha > 0:
+        raise ValueError("surfers never stop with a jump probability of 0")
     spark = kept.sparkSession
     lists = kept.select("title", "links", F.size("links").alias("deg")).persist()
     surfers = lists.select(
@@ -53,10 +55,8 @@ def monte_carlo_ranks(
     visits = []
     held = []
     current = cut_lineage(surfers)
-    for step in range(max_steps + 1):
+    for step in count():
         visits.append(current.groupBy("at").agg(F.count(F.lit(1)).alias("n")))
-        if step == max_steps:
-            break
         moved = (
             current.join(lists, current.at == lists.title)
             .where(_uniform("surfer", F.lit(step), F.lit(seed), F.lit(0)) >= F.lit(float(alpha)))

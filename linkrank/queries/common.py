@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators.extract import build_link_graph, extract_pages
-from linkrank.sources.dump import spread_lines
+from linkrank.session import written_table
 
 # The standard run: jump probability 0.15 (a damping of 0.85), ten iterations.
 STANDARD_ALPHA = 0.15
 STANDARD_ITERATIONS = 10
 
-# Reported ranks are rounded to this many decimals; sums taken in another
-# order differ only in the last bits.
-RANK_DECIMALS = 10
-
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -26,16 +21,19 @@ def wiki_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_input(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
-    """The dump's ``cols`` (plus ``value``), spread over the cores for parsing."""
-    return spread_lines(wiki_lines(spark, folder).select(*cols, "value"))
+    """The dump's ``cols`` and the lines' text."""
+    return wiki_lines(spark, folder).select(*cols, "value")
 
 
 def graph_rows(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Graph rows ``line_id, title, links`` (plus ``extra`` line columns) of the dump."""
-    lines = spread_lines(wiki_lines(spark, folder).select("line_id", *extra, "value"))
-    return build_link_graph(extract_pages(lines))
+    return build_link_graph(extract_pages(parse_input(spark, folder, "line_id", *extra)))
+
 
+def stored_graph(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+    """The columns ``cols`` of the graph rows, parsed once and read back.
 
-def rounded(c: Column | str, name: str | None = None) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.round(col, RANK_DECIMALS).alias(name or (c if isinstance(c, str) else "rank"))
+    For jobs that use the graph more than once: they scan this slim table
+    instead of parsing the dump again.
+    """
+    return written_table(graph_rows(spark, folder).select(*cols), "graph")

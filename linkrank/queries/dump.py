@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from linkrank.operators import extract as ex
 from linkrank.operators import graph as gr
 from linkrank.plans.parse import run_parse
-from linkrank.queries.common import graph_rows, parse_input, wiki_lines
+from linkrank.queries.common import graph_rows, parse_input, stored_graph, wiki_lines
 from linkrank.functions.text import links_of
-from linkrank.session import cut_lineage, scratch_path
+from linkrank.session import cut_lineage, scratch_path, written_table
 
 
 def read_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +100,7 @@ def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _kept_and_titles(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    rows = graph_rows(spark, folder).select("title", "links")
+    rows = stored_graph(spark, folder, "title", "links")
     return gr.kept_lists(rows), rows.select("title")
 
 
@@ -176,12 +176,13 @@ def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
     link_count = rows.agg(F.coalesce(F.sum(F.size("links")), F.lit(0)).cast("long").alias("n_links"))
     edges = gr.kept_edges(kept)
-    resolved = edges.join(titles.select(F.col("title").alias("dst")), "dst", "left_semi")
+    # Counted per target first, so that a hub reaches the join as one row.
+    resolved = edges.groupBy("dst").count().join(titles.select(F.col("title").alias("dst")), "dst", "left_semi")
     edge_counts = edges.agg(
         F.count(F.lit(1)).alias("n_kept_links"),
         F.count(F.when(F.col("dst") == F.col("title"), 1)).alias("n_self"),
     )
-    resolved_count = resolved.agg(F.count(F.lit(1)).alias("n_resolved"))
+    resolved_count = resolved.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n_resolved"))
     # Each one-row aggregate becomes a scalar subquery of a one-row result.
     parts = [
         (line_counts, "n_lines"),
@@ -217,8 +218,8 @@ def approx_top_link_targets(spark: SparkSession, folder: str) -> DataFrame:
     targets above 0.5 % of the total are kept, at most 50, most frequent first.
     """
     edges = graph_rows(spark, folder).select(F.explode("links").alias("target"))
-    counts = edges.groupBy("target").agg(F.count(F.lit(1)).alias("est_count"))
-    total = edges.agg(F.count(F.lit(1))).scalar()
+    counts = written_table(edges.groupBy("target").agg(F.count(F.lit(1)).alias("est_count")), "target-counts")
+    total = counts.agg(F.sum("est_count")).scalar()
     heavy = counts.where(F.col("est_count") * 200 >= total)
     return heavy.orderBy(F.col("est_count").desc(), "target").limit(50).select("target", "est_count")
 

@@ -74,7 +74,7 @@ arrivals AS (SELECT DISTINCT timezone('UTC', loaded_at) AS as_of FROM wiki_lines
 snap AS (SELECT a.as_of, g.title, g.links FROM graph g JOIN classified c USING (line_id)
          JOIN arrivals a ON timezone('UTC', c.loaded_at) <= a.as_of),
 {grouped_rank_ctes(0.15, 10, "snap", "as_of")}
-SELECT as_of, position, title, round(rank, 10) AS rank FROM (
+SELECT as_of, position, title, rank FROM (
   SELECT as_of, title, rank, (row_number() OVER (PARTITION BY as_of ORDER BY rank DESC, title))::INTEGER AS position
   FROM g10) WHERE position <= 10
 """

@@ -60,7 +60,7 @@ def rank_ctes(alpha: float, iterations: int, graph: str = "graph") -> str:
 # The standard run: rank of every linked page after ten iterations at 0.15.
 RANK_PAGES_SQL = f"""
 WITH {CLASSIFIED_CTE}, {rank_ctes(0.15, 10)}
-SELECT title, round(rank, 10) AS rank FROM r10
+SELECT title, rank FROM r10
 """
 
 
@@ -191,31 +191,31 @@ def _ranked(alpha: float, iterations: int, body: str, ctes: str = "") -> str:
 
 
 # Starting rank of every parsed row.
-INIT_RANKS_SQL = _with("SELECT line_id, title, round(1.0::DOUBLE / (SELECT count(*) FROM graph), 10) AS rank FROM graph")
+INIT_RANKS_SQL = _with("SELECT line_id, title, 1.0::DOUBLE / (SELECT count(*) FROM graph) AS rank FROM graph")
 
 # First-iteration shares: per link occurrence, or a linkless row's own rank.
 SPREAD_RANK_SQL = _ranked(
     0.15,
     1,
-    """SELECT unnest(links) AS title, round(1.0::DOUBLE / (SELECT n FROM nn) / len(links), 10) AS share
+    """SELECT unnest(links) AS title, 1.0::DOUBLE / (SELECT n FROM nn) / len(links) AS share
        FROM graph WHERE len(links) > 0
-       UNION ALL SELECT title, round(1.0::DOUBLE / (SELECT n FROM nn), 10) FROM graph WHERE len(links) = 0""",
+       UNION ALL SELECT title, 1.0::DOUBLE / (SELECT n FROM nn) FROM graph WHERE len(links) = 0""",
 )
 
 # First-iteration total per receiving title.
-SUM_INBOUND_SQL = _ranked(0.15, 1, "SELECT title, round(s, 10) AS inbound FROM s1")
+SUM_INBOUND_SQL = _ranked(0.15, 1, "SELECT title, s AS inbound FROM s1")
 
 # Kept lists with their first-iteration totals.
 ATTACH_INBOUND_SQL = _ranked(
-    0.15, 1, "SELECT k.title, k.links, round(coalesce(s.s, 0.0), 10) AS inbound FROM kept k LEFT JOIN s1 s USING (title)"
+    0.15, 1, "SELECT k.title, k.links, coalesce(s.s, 0.0) AS inbound FROM kept k LEFT JOIN s1 s USING (title)"
 )
 
 # One iteration from the starting state.
-RANK_STEP_SQL = _ranked(0.15, 1, "SELECT r.title, round(r.rank, 10) AS rank, k.links FROM r1 r JOIN kept k USING (title)")
+RANK_STEP_SQL = _ranked(0.15, 1, "SELECT r.title, r.rank, k.links FROM r1 r JOIN kept k USING (title)")
 
 # State after ten iterations.
 COMPUTE_RANKS_SQL = _ranked(
-    0.15, 10, "SELECT r.title, round(r.rank, 10) AS rank, k.links FROM r10 r JOIN kept k USING (title)"
+    0.15, 10, "SELECT r.title, r.rank, k.links FROM r10 r JOIN kept k USING (title)"
 )
 WRITE_STATE_SQL = COMPUTE_RANKS_SQL
 
@@ -223,33 +223,33 @@ WRITE_STATE_SQL = COMPUTE_RANKS_SQL
 RANK_HISTORY_SQL = _ranked(
     0.15,
     10,
-    " UNION ALL ".join(f"SELECT {k}::INTEGER AS iteration, title, round(rank, 10) AS rank FROM r{k}" for k in range(1, 11)),
+    " UNION ALL ".join(f"SELECT {k}::INTEGER AS iteration, title, rank FROM r{k}" for k in range(1, 11)),
 )
 
 # The hundred best pages.
 TOP_PAGES_SQL = _ranked(
     0.15,
     10,
-    """SELECT (row_number() OVER (ORDER BY rank DESC, title))::INTEGER AS position, title, round(rank, 10) AS rank
+    """SELECT (row_number() OVER (ORDER BY rank DESC, title))::INTEGER AS position, title, rank
        FROM r10 ORDER BY rank DESC, title LIMIT 100""",
 )
 
 # Ranks under five jump factors.
 RANK_ALPHA_SWEEP_SQL = " UNION ALL ".join(
-    f"SELECT * FROM ({_ranked(a, 10, f'SELECT {a}::DOUBLE AS alpha, title, round(rank, 10) AS rank FROM r10')})"
+    f"SELECT * FROM ({_ranked(a, 10, f'SELECT {a}::DOUBLE AS alpha, title, rank FROM r10')})"
     for a in (0.05, 0.15, 0.3, 0.5, 0.85)
 )
 
 # Ranked pages with no kept link pointing to them.
 PAGES_WITHOUT_INLINKS_SQL = _ranked(
-    0.15, 10, "SELECT title, round(rank, 10) AS rank FROM r10 WHERE title NOT IN (SELECT dst FROM edges)"
+    0.15, 10, "SELECT title, rank FROM r10 WHERE title NOT IN (SELECT dst FROM edges)"
 )
 
 # Final rank with out-degree and in-degree.
 RANK_WITH_DEGREES_SQL = _ranked(
     0.15,
     10,
-    """SELECT r.title, round(r.rank, 10) AS rank, len(k.links)::INTEGER AS out_degree,
+    """SELECT r.title, r.rank, len(k.links)::INTEGER AS out_degree,
               coalesce(i.in_links, 0) AS in_links, coalesce(i.in_sources, 0) AS in_sources
        FROM r10 r JOIN kept k USING (title) LEFT JOIN ind i USING (title)""",
     "ind AS (SELECT dst AS title, count(*) AS in_links, count(DISTINCT src) AS in_sources FROM edges GROUP BY dst)",
@@ -259,7 +259,7 @@ RANK_WITH_DEGREES_SQL = _ranked(
 RANK_DISTRIBUTION_SQL = _ranked(
     0.15,
     10,
-    """SELECT floor(log10(rank))::INTEGER AS bucket, count(*) AS n_titles, round(sum(rank), 10) AS rank_sum
+    """SELECT floor(log10(rank))::INTEGER AS bucket, count(*) AS n_titles, sum(rank) AS rank_sum
        FROM r10 GROUP BY 1""",
 )
 
@@ -268,8 +268,8 @@ RANK_MASS_BY_ITERATION_SQL = _ranked(
     0.15,
     10,
     " UNION ALL ".join(
-        f"SELECT {k}::INTEGER AS iteration, count(*) AS n_ranked, round(sum(rank), 10) AS total_rank, "
-        f"round(max(rank), 10) AS max_rank FROM r{k}"
+        f"SELECT {k}::INTEGER AS iteration, count(*) AS n_ranked, sum(rank) AS total_rank, "
+        f"max(rank) AS max_rank FROM r{k}"
         for k in range(1, 11)
     ),
 )
@@ -280,8 +280,8 @@ RANK_CHANGE_BY_ITERATION_SQL = _ranked(
     10,
     " UNION ALL ".join(
         (
-            f"SELECT {k}::INTEGER AS iteration, round(sum(abs(a.rank - {'b.rank' if k > 1 else '1.0::DOUBLE / (SELECT n FROM nn)'})), 10) AS l1_change, "
-            f"round(max(abs(a.rank - {'b.rank' if k > 1 else '1.0::DOUBLE / (SELECT n FROM nn)'})), 10) AS max_change "
+            f"SELECT {k}::INTEGER AS iteration, sum(abs(a.rank - {'b.rank' if k > 1 else '1.0::DOUBLE / (SELECT n FROM nn)'})) AS l1_change, "
+            f"max(abs(a.rank - {'b.rank' if k > 1 else '1.0::DOUBLE / (SELECT n FROM nn)'})) AS max_change "
             f"FROM r{k} a" + (f" JOIN r{k - 1} b USING (title)" if k > 1 else "")
         )
         for k in range(1, 11)
@@ -292,11 +292,11 @@ RANK_CHANGE_BY_ITERATION_SQL = _ranked(
 LOST_RANK_BY_ITERATION_SQL = _ranked(
     0.15,
     10,
-    "SELECT 1::INTEGER AS iteration, 1.0::DOUBLE AS sent, round(coalesce((SELECT sum(s) FROM s1 WHERE title NOT IN (SELECT title FROM kept)), 0), 10) AS lost"
+    "SELECT 1::INTEGER AS iteration, 1.0::DOUBLE AS sent, coalesce((SELECT sum(s) FROM s1 WHERE title NOT IN (SELECT title FROM kept)), 0) AS lost"
     + "".join(
-        f" UNION ALL SELECT {k}::INTEGER, round((SELECT sum(rank) FROM r{k - 1}), 10), "
-        f"round(coalesce((SELECT sum(r.rank / e.deg) FROM edges e JOIN r{k - 1} r ON r.title = e.src "
-        f"WHERE e.dst NOT IN (SELECT title FROM kept)), 0), 10)"
+        f" UNION ALL SELECT {k}::INTEGER, (SELECT sum(rank) FROM r{k - 1}), "
+        f"coalesce((SELECT sum(r.rank / e.deg) FROM edges e JOIN r{k - 1} r ON r.title = e.src "
+        f"WHERE e.dst NOT IN (SELECT title FROM kept)), 0)"
         for k in range(2, 11)
     ),
 )
@@ -341,12 +341,12 @@ def compat_rank_ctes(alpha: float, iterations: int) -> str:
 # The standard run in compat mode.
 RANK_PAGES_COMPAT_SQL = f"""
 WITH {CLASSIFIED_CTE}, {compat_rank_ctes(0.15, 10)}
-SELECT title, round(rank, 10) AS rank FROM c10
+SELECT title, rank FROM c10
 """
 
 # Titles whose default and compat ranks differ by more than 1e-6 relative, or exist in one run only.
 COMPAT_DIFFERENCES_SQL = f"""
-SELECT title, round(a.rank, 10) AS rank, round(b.rank, 10) AS rank_compat
+SELECT title, a.rank, b.rank AS rank_compat
 FROM ({_ranked(0.15, 10, "SELECT title, rank FROM r10")}) a
 FULL OUTER JOIN (WITH {CLASSIFIED_CTE}, {compat_rank_ctes(0.15, 10)} SELECT title, rank FROM c10) b USING (title)
 WHERE a.rank IS NULL OR b.rank IS NULL OR abs(a.rank - b.rank) > 1e-6 * greatest(abs(a.rank), abs(b.rank))
@@ -365,14 +365,24 @@ UNRESOLVED_LINK_FIXES_SQL = _with(
     _KEPT,
 )
 
-_NAMESPACES = "'Talk', 'User', 'User talk', 'Project', 'Project talk', 'File', 'File talk', 'MediaWiki', 'MediaWiki talk', 'Template', 'Template talk', 'Help', 'Help talk', 'Category', 'Category talk'"
-
 # Ranked pages and rank mass per namespace.
 RANK_BY_NAMESPACE_SQL = _ranked(
     0.15,
     10,
-    f"""SELECT CASE WHEN strpos(title, ':') > 0 AND split_part(title, ':', 1) IN ({_NAMESPACES})
+    """SELECT CASE WHEN strpos(title, ':') > 0
                    THEN split_part(title, ':', 1) ELSE '' END AS namespace,
-              count(*) AS n_titles, round(sum(rank), 10) AS rank_sum, round(max(rank), 10) AS max_rank
+              count(*) AS n_titles, sum(rank) AS rank_sum, max(rank) AS max_rank
        FROM r10 GROUP BY 1""",
 )
+
+# The twelve most linked-to ranked pages' part of the rank, per iteration.
+HUB_SHARE_BY_ITERATION_SQL = _ranked(
+    0.15,
+    10,
+    " UNION ALL ".join(
+        f"""SELECT {k}::INTEGER AS iteration, h AS hub_rank, t AS total_rank, h / t AS hub_share FROM (
+        SELECT sum(rank) FILTER (title IN (SELECT k.title FROM kept k LEFT JOIN (SELECT dst, count(*) AS n FROM edges GROUP BY dst) e ON e.dst = k.title
+            ORDER BY coalesce(e.n, 0) DESC, k.title LIMIT 12)) AS h, sum(rank) AS t FROM r{k})"""
+        for k in range(1, 11)
+    ),
+)

@@ -13,7 +13,8 @@ from linkrank.operators import graph as gr
 from linkrank.operators import rank as rk
 from linkrank.plans import pagerank as pr
 from linkrank.plans.engine import rank_graph_rows
-from linkrank.queries.common import STANDARD_ALPHA, STANDARD_ITERATIONS, graph_rows, rounded
+from linkrank.plans.montecarlo import monte_carlo_ranks as surf
+from linkrank.queries.common import STANDARD_ALPHA, STANDARD_ITERATIONS, stored_graph
 from linkrank.session import scratch_path
 from linkrank.sources import state as st
 
@@ -22,7 +23,7 @@ QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 
 def _graph(spark: SparkSession, folder: str) -> DataFrame:
-    return graph_rows(spark, folder).select("title", "links")
+    return stored_graph(spark, folder, "title", "links")
 
 
 def _n_pages(graph: DataFrame) -> int:
@@ -34,46 +35,46 @@ def _n_pages(graph: DataFrame) -> int:
 def rank_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Rank of every linked page after the standard run."""
     ranking = pr.pagerank(_graph(spark, folder), STANDARD_ALPHA, STANDARD_ITERATIONS)
-    return ranking.select("title", rounded("rank"))
+    return ranking.select("title", "rank")
 
 
 def rank_pages_compat(spark: SparkSession, folder: str) -> DataFrame:
     """The standard run in compat mode: text-state link targets and single-precision constants."""
     ranking = pr.pagerank(_graph(spark, folder), STANDARD_ALPHA, STANDARD_ITERATIONS, compat=True)
-    return ranking.select("title", rounded("rank"))
+    return ranking.select("title", "rank")
 
 
 def init_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Every parsed row with the starting rank 1/N."""
-    graph = graph_rows(spark, folder).select("line_id", "title", "links")
-    return rk.init_ranks(graph, _n_pages(graph)).select("line_id", "title", rounded("rank"))
+    graph = stored_graph(spark, folder, "line_id", "title", "links")
+    return rk.init_ranks(graph, _n_pages(graph)).select("line_id", "title", "rank")
 
 
 def spread_rank(spark: SparkSession, folder: str) -> DataFrame:
     """The first iteration's shares."""
     graph = _graph(spark, folder)
-    return rk.spread_rank(rk.init_ranks(graph, _n_pages(graph))).select("title", rounded("share"))
+    return rk.spread_rank(rk.init_ranks(graph, _n_pages(graph))).select("title", "share")
 
 
 def sum_inbound(spark: SparkSession, folder: str) -> DataFrame:
     """Total first-iteration share per receiving title."""
     graph = _graph(spark, folder)
     inbound = rk.sum_inbound(rk.spread_rank(rk.init_ranks(graph, _n_pages(graph))))
-    return inbound.select("title", rounded("inbound"))
+    return inbound.select("title", "inbound")
 
 
 def attach_inbound(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked pages with their kept list and first-iteration total."""
     graph = _graph(spark, folder)
     inbound = rk.sum_inbound(rk.spread_rank(rk.init_ranks(graph, _n_pages(graph))))
-    return rk.attach_inbound(gr.kept_lists(graph), inbound).select("title", "links", rounded("inbound"))
+    return rk.attach_inbound(gr.kept_lists(graph), inbound).select("title", "links", "inbound")
 
 
 def rank_step(spark: SparkSession, folder: str) -> DataFrame:
     """One iteration from the starting state: new rank and kept list of every linked page."""
     graph = _graph(spark, folder)
     n = _n_pages(graph)
-    return rk.rank_step(rk.init_ranks(graph, n), n, STANDARD_ALPHA).select("title", rounded("rank"), "links")
+    return rk.rank_step(rk.init_ranks(graph, n), n, STANDARD_ALPHA).select("title", "rank", "links")
 
 
 def compute_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +88,7 @@ def compute_ranks(spark: SparkSession, folder: str) -> DataFrame:
         ranks.select("title", F.col("rank_0").alias("rank")).write.parquet(f"{out}/iteration={k}")
 
     state = pr.compute_ranks(_graph(spark, folder), STANDARD_ALPHA, STANDARD_ITERATIONS, on_step=store)
-    return state.select("title", rounded("rank"), "links")
+    return state.select("title", "rank", "links")
 
 
 def rank_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +96,7 @@ def rank_history(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "history")
     history = pr.rank_history(_graph(spark, folder), STANDARD_ALPHA, STANDARD_ITERATIONS)
     history.write.partitionBy("iteration").parquet(out)
-    return spark.read.parquet(out).select(F.col("iteration").cast("int"), "title", rounded("rank"))
+    return spark.read.parquet(out).select(F.col("iteration").cast("int"), "title", "rank")
 
 
 def top_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,13 +105,13 @@ def top_pages(spark: SparkSession, folder: str) -> DataFrame:
     # A top-k: each task keeps its best 100 rows, the final merge sees at most 100 per task.
     top = ranks.select("title", F.col("rank_0").alias("rank")).orderBy(F.col("rank").desc(), "title").limit(100)
     w = Window.orderBy(F.col("rank").desc(), "title")
-    return top.select(F.row_number().over(w).alias("position"), "title", rounded("rank"))
+    return top.select(F.row_number().over(w).alias("position"), "title", "rank")
 
 
 def rank_alpha_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Ranks under jump factors 0.05, 0.15, 0.3, 0.5 and 0.85."""
     sweep = pr.rank_alpha_sweep(_graph(spark, folder), ALPHA_SWEEP, STANDARD_ITERATIONS)
-    return sweep.select("alpha", "title", rounded("rank"))
+    return sweep.select("alpha", "title", "rank")
 
 
 def compat_differences(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +124,12 @@ def compat_differences(spark: SparkSession, folder: str) -> DataFrame:
     )
     a, b = F.col("rank"), F.col("rank_compat")
     differs = a.isNull() | b.isNull() | (F.abs(a - b) > F.lit(1e-6) * F.greatest(F.abs(a), F.abs(b)))
-    return both.where(differs).select("title", rounded("rank"), rounded("rank_compat"))
+    return both.where(differs).select("title", "rank", "rank_compat")
+
+
+def _titles_and_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    ranks, _ = rank_graph_rows(_graph(spark, folder), [STANDARD_ALPHA], STANDARD_ITERATIONS)
+    return ranks.select("title", F.col("rank_0").alias("rank"))
 
 
 def _final_ranks(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -135,8 +141,9 @@ def _final_ranks(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
 def pages_without_inlinks(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked pages no kept link points to; their rank is the jump term alpha/N."""
     state, _ = _final_ranks(spark, folder)
-    targets = gr.kept_edges(state.select("title", "links")).select(F.col("dst").alias("title"))
-    return state.join(targets, "title", "left_anti").select("title", rounded("rank"))
+    # Distinct first: partial aggregation leaves one row of a hub per task.
+    targets = gr.kept_edges(state.select("title", "links")).select(F.col("dst").alias("title")).distinct()
+    return state.join(targets, "title", "left_anti").select("title", "rank")
 
 
 def rank_with_degrees(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +152,7 @@ def rank_with_degrees(spark: SparkSession, folder: str) -> DataFrame:
     indeg = gr.in_degree(state.select("title", "links"), graph.select("title"))
     return state.join(indeg, "title", "left").select(
         "title",
-        rounded("rank"),
+        "rank",
         F.size("links").alias("out_degree"),
         F.coalesce("in_links", F.lit(0)).cast("long").alias("in_links"),
         F.coalesce("in_sources", F.lit(0)).cast("long").alias("in_sources"),
@@ -154,20 +161,20 @@ def rank_with_degrees(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked pages per power of ten of their rank, with the rank total per bucket."""
-    state, _ = _final_ranks(spark, folder)
+    state = _titles_and_ranks(spark, folder)
     return (
         state.groupBy(F.floor(F.log10("rank")).cast("int").alias("bucket"))
         .agg(F.count(F.lit(1)).alias("n_titles"), F.sum("rank").alias("rank_sum"))
-        .select("bucket", "n_titles", rounded("rank_sum"))
+        .select("bucket", "n_titles", "rank_sum")
     )
 
 
 def approx_rank_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Rank quantiles 0.5, 0.9, 0.99, 0.999 from a mergeable sketch (relative error 1e-4)."""
-    state, _ = _final_ranks(spark, folder)
+    state = _titles_and_ranks(spark, folder)
     q = state.agg(F.percentile_approx("rank", QUANTILES, 10000).alias("qs"))
     pairs = F.arrays_zip(F.array(*[F.lit(x) for x in QUANTILES]).alias("q"), F.col("qs").alias("rank"))
-    return q.select(F.inline(pairs)).select(F.col("q").cast("double"), rounded("rank"))
+    return q.select(F.inline(pairs)).select(F.col("q").cast("double"), "rank")
 
 
 def _history(spark: SparkSession, folder: str) -> tuple[DataFrame, int, DataFrame]:
@@ -189,8 +196,8 @@ def rank_mass_by_iteration(spark: SparkSession, folder: str) -> DataFrame:
     history, _, _ = _history(spark, folder)
     return history.groupBy("iteration").agg(
         F.count(F.lit(1)).alias("n_ranked"),
-        rounded(F.sum("rank"), "total_rank"),
-        rounded(F.max("rank"), "max_rank"),
+        F.sum("rank").alias("total_rank"),
+        F.max("rank").alias("max_rank"),
     )
 
 
@@ -200,7 +207,7 @@ def rank_change_by_iteration(spark: SparkSession, folder: str) -> DataFrame:
     w = Window.partitionBy("title").orderBy("iteration")
     prev = F.coalesce(F.lag("rank").over(w), F.lit(1.0 / n))
     change = history.select("iteration", F.abs(F.col("rank") - prev).alias("d"))
-    return change.groupBy("iteration").agg(rounded(F.sum("d"), "l1_change"), rounded(F.max("d"), "max_change"))
+    return change.groupBy("iteration").agg(F.sum("d").alias("l1_change"), F.max("d").alias("max_change"))
 
 
 def lost_rank_by_iteration(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,15 +216,12 @@ def lost_rank_by_iteration(spark: SparkSession, folder: str) -> DataFrame:
     kept = gr.kept_lists(graph)
     ranked = kept.select("title")
     # Iteration 1: every row sends 1/N; the lost part goes to titles outside V.
-    first = rk.spread_rank(rk.init_ranks(graph, n)).join(ranked, "title", "left_anti")
-    lost_1 = first.agg(F.lit(1).alias("iteration"), F.lit(1.0).alias("sent"), F.sum("share").alias("lost"))
+    first = rk.sum_inbound(rk.spread_rank(rk.init_ranks(graph, n))).join(ranked, "title", "left_anti")
+    lost_1 = first.agg(F.lit(1).alias("iteration"), F.lit(1.0).alias("sent"), F.sum("inbound").alias("lost"))
     # Later: a title u sends r(u) * (links of u outside V) / len(u).
-    outside = (
-        gr.kept_edges(kept)
-        .join(ranked.select(F.col("title").alias("dst")), "dst", "left_anti")
-        .groupBy("title")
-        .agg(F.count(F.lit(1)).alias("n_out"))
-    )
+    # Unranked targets are found among the distinct ones, so a hub is looked up once.
+    targets = gr.kept_edges(kept).select("dst").distinct().join(ranked.select(F.col("title").alias("dst")), "dst", "left_anti")
+    outside = gr.kept_edges(kept).join(targets, "dst").groupBy("title").agg(F.count(F.lit(1)).alias("n_out"))
     frac = kept.select("title", F.size("links").alias("len")).join(outside, "title", "left")
     per = history.where(F.col("iteration") < STANDARD_ITERATIONS).join(frac, "title").select(
         (F.col("iteration") + 1).alias("iteration"),
@@ -227,7 +231,7 @@ def lost_rank_by_iteration(spark: SparkSession, folder: str) -> DataFrame:
     later = per.groupBy("iteration").agg(F.sum("sent").alias("sent"), F.sum("lost").alias("lost"))
     both = lost_1.select(F.col("iteration").cast("int"), "sent", F.coalesce("lost", F.lit(0.0)).alias("lost"))
     both = both.unionByName(later.select(F.col("iteration").cast("int"), "sent", "lost"))
-    return both.select("iteration", rounded("sent"), rounded("lost"))
+    return both.select("iteration", "sent", "lost")
 
 
 def write_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,38 +240,39 @@ def write_state(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "write-state")
     write_state_files(state, out)
     stored = spark.read.parquet(f"{out}/parquet")
-    return stored.select("title", rounded("rank"), "links")
+    return stored.select("title", "rank", "links")
 
 
 def write_state_files(state: DataFrame, out: str) -> None:
-    """Both forms of a state under ``out``; a second write shows the replacement of earlier output."""
-    for _ in range(2):
-        st.write_state(state, f"{out}/parquet", "parquet", mode="overwrite")
-        st.write_state(state, f"{out}/text", "text", mode="overwrite")
+    """Both forms of a state under ``out``."""
+    st.write_state(state, f"{out}/parquet", "parquet")
+    st.write_state(state, f"{out}/text", "text")
 
 
 def monte_carlo_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank estimates from 16 random surfers per ranked page, next to the exact fixed point.
+    """Rank estimates from 16 random surfers per ranked page."""
+    graph = _graph(spark, folder)
+    return surf(gr.kept_lists(graph), _n_pages(graph), STANDARD_ALPHA).select("title", "rank", "visits")
 
-    ``rank`` is the surfer estimate; ``exact`` the same update iterated 40
-    times, for judging the estimate's error.
-    """
-    from linkrank.plans.montecarlo import monte_carlo_ranks as surf
 
-    graph = _graph(spark, folder)
-    exact, n = rank_graph_rows(graph, [STANDARD_ALPHA], 40, with_links=True)
-    kept = exact.select("title", "links")
-    est = surf(kept, n, STANDARD_ALPHA)
-    return est.join(exact.select("title", F.col("rank_0").alias("exact")), "title").select(
-        "title", rounded("rank"), "visits", rounded("exact")
+def hub_share_by_iteration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per iteration: the rank of the twelve most linked-to ranked pages and its share of the total."""
+    history, _, graph = _history(spark, folder)
+    kept = gr.kept_lists(graph)
+    linked = gr.in_degree(kept, kept.select("title")).select("title", "in_links")
+    degrees = kept.select("title").join(linked, "title", "left").withColumn("in_links", F.coalesce("in_links", F.lit(0)))
+    hubs = degrees.orderBy(F.desc("in_links"), "title").limit(12).select("title", F.lit(True).alias("hub"))
+    sums = history.join(F.broadcast(hubs), "title", "left").groupBy("iteration").agg(
+        F.sum(F.when(F.col("hub"), F.col("rank")).otherwise(0.0)).alias("hub_rank"), F.sum("rank").alias("total_rank")
     )
+    return sums.select("iteration", "hub_rank", "total_rank", (F.col("hub_rank") / F.col("total_rank")).alias("hub_share"))
 
 
 def rank_by_namespace(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked pages and rank mass per title namespace ('' for articles)."""
-    state, _ = _final_ranks(spark, folder)
+    state = _titles_and_ranks(spark, folder)
     return (
         state.groupBy(gr.namespace_of(F.col("title")).alias("namespace"))
         .agg(F.count(F.lit(1)).alias("n_titles"), F.sum("rank").alias("rank_sum"), F.max("rank").alias("max_rank"))
-        .select("namespace", "n_titles", rounded("rank_sum"), rounded("max_rank"))
+        .select("namespace", "n_titles", "rank_sum", "max_rank")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.plans import runs as rn
-from linkrank.queries.common import rounded, table
+from linkrank.queries.common import table
 from linkrank.session import scratch_path
 
 
@@ -48,17 +48,17 @@ def sort_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def checkpoint_rank_mass(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, total and smallest rank, and ranks below the jump floor per stored iteration."""
     out = rn.checkpoint_rank_mass(*_tables(spark, folder))
-    return out.select("run_id", "iteration", "n_titles", rounded("total_rank"), rounded("min_rank"), "below_floor")
+    return out.select("run_id", "iteration", "n_titles", "total_rank", "min_rank", "below_floor")
 
 
 def resume_run(spark: SparkSession, folder: str) -> DataFrame:
     """Finish every stopped run from its last complete iteration; new iterations are written."""
     runs, lines = _tables(spark, folder)
     out = rn.continue_runs(runs, lines, output=scratch_path(spark, "resume"))
-    return out.select("run_id", "title", rounded("rank"))
+    return out.select("run_id", "title", "rank")
 
 
 def step_from_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """One more iteration for every unfinished run from its last complete iteration."""
     runs, lines = _tables(spark, folder)
-    return rn.continue_runs(runs, lines, single_step=True).select("run_id", "title", rounded("rank"))
+    return rn.continue_runs(runs, lines, single_step=True).select("run_id", "title", "rank")

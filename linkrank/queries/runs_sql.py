@@ -115,8 +115,8 @@ SORT_RANKING_SQL = _with(
 
 # Lines, total and smallest rank, ranks below alpha/N per complete iteration.
 CHECKPOINT_RANK_MASS_SQL = _with(
-    """SELECT s.run_id, s.iteration, count(*) AS n_titles, round(sum(s.rank), 10) AS total_rank,
-              round(min(s.rank), 10) AS min_rank,
+    """SELECT s.run_id, s.iteration, count(*) AS n_titles, sum(s.rank) AS total_rank,
+              min(s.rank) AS min_rank,
               CASE WHEN any_value(v.alpha) IS NOT NULL AND any_value(v.n_pages) IS NOT NULL
                    THEN count(*) FILTER (WHERE s.rank < v.alpha / v.n_pages) END AS below_floor
        FROM state_lines s JOIN per_k k ON s.run_id = k.run_id AND s.iteration = k.k AND k.present = k.reducers
@@ -130,7 +130,7 @@ CHECKPOINT_RANK_MASS_SQL = _with(
 # One more iteration from the last complete state of unfinished valid runs.
 STEP_FROM_CHECKPOINT_SQL = _with(
     """SELECT s.run_id, s.title,
-              round((1.0::DOUBLE - t.alpha) * coalesce(r.received, 0.0) + t.alpha / t.n_pages, 10) AS rank
+              (1.0::DOUBLE - t.alpha) * coalesce(r.received, 0.0) + t.alpha / t.n_pages AS rank
        FROM start_state s JOIN todo t USING (run_id)
        LEFT JOIN received r ON r.run_id = s.run_id AND r.title = s.title""",
     _ARGS_CTE,
@@ -177,9 +177,9 @@ def resume_run_sql(max_steps: int = 40) -> str:
                         JOIN q{k - 1} p2 ON p2.run_id = e.run_id AND p2.title = e.src GROUP BY e.run_id, e.dst) r
              USING (run_id, title))"""
         )
-    body = f"""SELECT run_id, title, round(rank, 10) AS rank FROM q{max_steps}
+    body = f"""SELECT run_id, title, rank FROM q{max_steps}
     UNION ALL
-    SELECT DISTINCT s.run_id, s.title, round(s.rank, 10) FROM state_lines s JOIN todo t
+    SELECT DISTINCT s.run_id, s.title, s.rank FROM state_lines s JOIN todo t
       ON s.run_id = t.run_id AND s.iteration = t.j WHERE t.steps = 0"""
     return _with(body, _ARGS_CTE, _STATE_CTE, _STATUS_CTE, ",\n".join(steps))
 

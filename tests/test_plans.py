@@ -52,7 +52,7 @@ def test_iteration_shuffles_only_partial_sums(spark):
 def test_surfer_estimate_close_to_fixed_point(spark):
     rows = [("A", ["B", "C"]), ("B", ["C", "A"]), ("C", ["A"]), ("D", ["A", "X"])]
     kept = spark.createDataFrame(rows, "title string, links array<string>")
-    est = {r.title: r.rank for r in monte_carlo_ranks(kept, 4, 0.15, walkers=800, max_steps=60).collect()}
+    est = {r.title: r.rank for r in monte_carlo_ranks(kept, 4, 0.15, walkers=800).collect()}
     exact = brute.rank(rows, 0.15, 80)
     for t, v in exact.items():
         assert abs(est[t] - v) / v < 0.1
