@@ -10,7 +10,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Words or pieces whose ids a worker remembers at once.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 _BLANK = re.compile(r"[ \t\n\r]+")
 _SEPARATOR = re.compile("[\x1c-\x1f]")
