@@ -25,7 +25,7 @@ from linkrank.llm.tokens import PieceIds, SpacedIds, byte_characters, tokenizer_
 #: Bytes that the rolling hash sees, and a chunk's mean length in bytes (a power of two).
 WINDOW, MEAN = 16, 256
 #: Chunks whose ids a worker remembers at once.
-REMEMBERED = 100_000
+REMEMBERED = 50_000
 
 # The tokenizer's own split rule starts a new piece at such a space, whatever stands further off.
 _AGREES = re.compile(r"(?<=\S) (?=\S)")

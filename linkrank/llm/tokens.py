@@ -9,8 +9,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words or pieces whose ids a worker remembers at once.
-REMEMBERED = 1_000_000
+#: Words or pieces whose ids a worker remembers at once, about 200 bytes each.
+REMEMBERED = 200_000
 
 _BLANK = re.compile(r"[ \t\n\r]+")
 _SEPARATOR = re.compile("[\x1c-\x1f]")
@@ -53,15 +53,16 @@ class PieceIds(dict):
     tells whether the tokenizer ignores case.
     """
 
-    def __init__(self, path: str, lower_case: bool):
+    def __init__(self, path: str, lower_case: bool, remembered: int = REMEMBERED):
         super().__init__()
+        self.remembered = remembered
         self.tokenizer, self.lower_case = load_tokenizer(path), lower_case
         self.merge = self.tokenizer.model.tokenize
         self.characters = byte_characters()
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.encode(piece)
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.remembered:
             self.clear()
         self[piece] = ids
         return ids
@@ -107,7 +108,7 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        self.ids = PieceIds(path, lower_case=True)
+        self.ids = PieceIds(path, lower_case=True, remembered=4 * REMEMBERED)
 
     @staticmethod
     @lru_cache(maxsize=4)
