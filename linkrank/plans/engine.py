@@ -48,7 +48,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import resplit_links
 from linkrank.operators.rank import check_parameters, update_constants
-from linkrank.session import cut_lineage, keep, partition_count, written_table
+from linkrank.session import cut_lineage, keep, partition_count
 
 
 # Settings a ranking run needs: one partition count for every shuffle, and a
@@ -256,7 +256,8 @@ def iterate(
 ) -> DataFrame:
     """Run steps 2..max_steps from the first-step ranks; returns the last ranks.
 
-    ``on_step(k, ranks)`` receives the ranks after every step k.  With
+    ``on_step(k, ranks)`` receives the ranks after every step k; those of a
+    step that is not checkpointed are cached until the next checkpoint.  With
     ``varying_steps`` a group stops once it has run its own ``steps``.
 
     Every ``checkpoint_every``-th step (and the last) is checkpointed to the
@@ -274,7 +275,8 @@ def iterate(
         held.append(ranks)
     for k in range(2, max_steps + 1):
         new = next_ranks(g, ranks, compat, step=k if varying_steps else None)
-        if k == max_steps or checkpoint_every <= 1 or k % checkpoint_every == 0:
+        cut = k == max_steps or checkpoint_every <= 1 or k % checkpoint_every == 0
+        if cut:
             ranks = cut_lineage(new)
         else:
             # Computed (and cached) by the job of the next checkpointed step.
@@ -282,8 +284,11 @@ def iterate(
             held.append(ranks)
         if on_step:
             on_step(k, ranks)
-    for h in held:
-        h.unpersist()
+        if cut:
+            # Nothing reads the steps before a checkpoint any more.
+            for h in held:
+                h.unpersist()
+            held.clear()
     return ranks
 
 
@@ -354,7 +359,8 @@ def rank_grouped_rows(
 ) -> DataFrame:
     """Rank many graphs at once, one per value of ``keys``.
 
-    ``senders`` are the first step's sending rows (see :func:`senders_from_graph`).
+    ``senders`` are the first step's sending rows (see :func:`senders_from_graph`);
+    they should come from a written table, because every step's plan holds theirs.
     ``params`` may give per group ``alpha``, ``n_pages`` and ``steps``; missing
     ones come from ``alpha`` / ``iterations`` or, for N, from the senders'
     row count.  Returns keys, title, rank.
@@ -362,10 +368,7 @@ def rank_grouped_rows(
     spark = senders.sparkSession
     n_parts = partition_count(spark, num_partitions)
     with shuffle_partitions(spark, n_parts):
-        # Grouped inputs come from long plans (stored-state parsing, run
-        # status, snapshot expansion); a written table keeps each step's plan
-        # short, which is what the driver spends its time analysing.
-        rows = keep(written_table(senders, "senders"))
+        rows = keep(senders)
         table, groups = aggregate_senders(rows, keys)
         table = keep(table)
         groups = groups.withColumnRenamed("n_rows", "_rows")

@@ -13,9 +13,8 @@ repeating lines, and none of them deletes anything:
 * ``start_quarantine`` writes only the malformed lines, also through the file sink;
 * ``start_count_pages`` keeps N and the malformed count in streaming state and
   appends the running row after every batch;
-* ``start_upsert_graph`` keeps the newest revision per title in streaming
-  state and appends every batch's changed titles to the page table's change
-  log; :func:`read_page_table` reads the current table from it.
+* ``start_upsert_graph`` merges every batch into a title-keyed page table,
+  which :func:`linkrank.plans.revisions.read_page_table` reads.
 
 A batch replayed after a failure appends the same rows again, which the
 readers collapse: the count reader takes one row of the latest batch, and
@@ -30,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.functions.text import links_of
 from linkrank.operators.extract import classify_lines
-from linkrank.plans.revisions import merge_pages, revised_at
+from linkrank.plans.revisions import add_revisions, revision_rows
 
 LINE_SCHEMA = "line_id bigint, dump_file string, byte_offset bigint, loaded_at timestamp, value string"
 
@@ -133,31 +132,12 @@ def read_running_count(spark: SparkSession, counts_path: str) -> DataFrame:
 
 
 def start_upsert_graph(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the newest revision per title; append each batch's changed titles to the change log.
-
-    The streaming state holds one row per title with its link list; for a
-    large wiki, run it with the RocksDB state store provider
-    (``spark.sql.streaming.stateStore.providerClass``) so state lives on disk.
-    """
-    timed = lines.select("line_id", "loaded_at", revised_at(F.col("value")).alias("revised_at"), "value")
-    c = classify_lines(timed).where(F.col("reason").isNull())
-    rows = c.select("title", "line_id", "revised_at", "loaded_at", links_of(F.col("body")).alias("links"))
-    newest = rows.groupBy("title").agg(
-        F.max(F.struct(F.col("revised_at").isNotNull().alias("known"), "revised_at", "loaded_at", "line_id", "links"))
-        .alias("n")
-    )
-    changed = newest.select("title", "n.line_id", "n.revised_at", "n.loaded_at", "n.links")
+    """Merge every batch into the page table at ``table_path``; no state is kept between batches."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(table_path)
+        add_revisions(batch, table_path)
 
-    writer = changed.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = revision_rows(lines).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
-
-
-def read_page_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current title-keyed page table: the newest row per title over the change log."""
-    log = spark.read.parquet(table_path)
-    return merge_pages(None, log).select("title", "line_id", "revised_at", "links")
