@@ -1,96 +1,86 @@
 """Rank estimates from simulated random surfers.
 
-Every ranked title starts ``walkers`` surfers.  At each step a surfer stops
-with the jump probability alpha; otherwise it follows a link occurrence of
-its title's kept list chosen uniformly, and stops when the target is not a
-ranked title (that share is lost in the exact update as well).  Counting
-visits, starts included, estimates the fixed point of the update::
+Two groups of surfers together estimate the ranks after K iterations without
+bias.  ``walkers`` of the first start on every ranked title and stand for the
+rank that jumps give it in each iteration; as many of the second start on every
+parsed row and stand for the starting ranks::
 
-    r(v) = (1 - alpha) * sum_u r(u) * c(u, v) / len(u) + alpha / N,   v in V
+    r_K(v) ~ alpha / N * (visits of the first group before step K) / walkers
+           +     1 / N * (surfers of the second group at v after K steps) / walkers
 
-as ``r(v) ~ alpha / N * visits(v) / walkers``.  Each step moves the surfers
-with one join against the title-partitioned link lists; random choices come
-from a hash of (surfer, step, seed), so a recomputed partition makes the same
-choices.
+At each step a surfer stops with the jump probability alpha or follows a link
+of its title's kept list (in the first step, of its row).  Only the numbers of
+surfers per title move: those that leave a title are spread evenly over its
+links from a random point on, so a title hands on at most one row per link
+however many surfers stand on it.  Random numbers come from hashes, so a
+recomputed partition makes the same choices.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.session import cut_lineage, keep
+from linkrank.operators.graph import kept_lists
+from linkrank.operators.rank import check_parameters
+from linkrank.plans.engine import shuffle_partitions
+from linkrank.session import keep, partition_count, written_table
 
 _TWO_63 = float(2**63)
 
 
-def _uniform(*cols) -> F.Column:
+def _uniform(*cols: Column | str) -> Column:
     """A uniform number in [0, 1) from a hash of the columns."""
     h = F.xxhash64(*cols)
     return (F.when(h < 0, -(h + 1)).otherwise(h)).cast("double") / F.lit(_TWO_63)
 
 
+def _moved(rows: DataFrame, alpha: float, step: int, seed: int) -> DataFrame:
+    """Surfers per title and group after those of ``title, links, first, n`` have moved."""
+    chance = lambda i: _uniform("title", "links", "first", F.lit(step), F.lit(seed), F.lit(i))
+    # Rounded up or down at random, so that the share is right on average.
+    leaving = rows.select("links", "first", F.floor(F.col("n") * (1 - alpha) + chance(0)).alias("n"), F.size("links").alias("deg"), chance(1).alias("u"))
+    n, deg, u, i = F.col("n"), F.col("deg"), F.col("u"), F.col("i")
+    hops = leaving.where((n > 0) & (deg > 0)).withColumn("i", F.explode(F.sequence(F.lit(0), (F.least(n, deg) - 1).cast("int"))))
+    few = n < deg
+    link = F.when(few, F.least(F.floor((i + u) * deg / n), deg - 1)).otherwise(i).cast("int")
+    many = F.floor((i + 1) * n / deg + u) - F.floor(i * n / deg + u)
+    reached = hops.select(F.get("links", link).alias("title"), "first", F.when(few, 1).otherwise(many).alias("n"))
+    return reached.groupBy("title", "first").agg(F.sum("n").alias("n"))
+
+
 def monte_carlo_ranks(
-    kept: DataFrame,
+    graph: DataFrame,
     n_pages: int,
     alpha: float,
+    iterations: int,
     walkers: int = 16,
     seed: int = 7,
-    checkpoint_every: int = 5,
 ) -> DataFrame:
-    """Estimated ranks ``title, rank, visits`` of the ranked titles.
+    """Estimated ranks after ``iterations`` steps: ``title, rank, visits`` of the ranked titles.
 
-    ``kept`` holds one kept link list per ranked title (``title, links``).
-    Walks go on until every surfer has stopped, so ``alpha`` must be above 0.
+    ``graph`` holds the parsed rows ``(title, links)``; ``visits`` counts the
+    first group's visits, starts included.
     """
-    if not alpha > 0:
-        raise ValueError("surfers never stop with a jump probability of 0")
-    spark = kept.sparkSession
-    lists = kept.select("title", "links", F.size("links").alias("deg")).persist()
-    surfers = lists.select(
-        F.explode(F.sequence(F.lit(0), F.lit(walkers - 1))).alias("w"), F.col("title").alias("at")
-    ).select(F.concat_ws("#", "at", F.col("w").cast("string")).alias("surfer"), "at")
-    visits = []
-    held = []
-    current = cut_lineage(surfers)
-    for step in count():
-        visits.append(current.groupBy("at").agg(F.count(F.lit(1)).alias("n")))
-        moved = (
-            current.join(lists, current.at == lists.title)
-            .where(_uniform("surfer", F.lit(step), F.lit(seed), F.lit(0)) >= F.lit(float(alpha)))
-            .select(
-                "surfer",
-                F.element_at(
-                    "links",
-                    (F.floor(_uniform("surfer", F.lit(step), F.lit(seed), F.lit(1)) * F.col("deg")) + 1).cast("int"),
-                ).alias("at"),
-            )
+    check_parameters(alpha, n_pages, iterations)
+    spark = graph.sparkSession
+    with shuffle_partitions(spark, partition_count(spark)):
+        lists = keep(kept_lists(graph).select("title", "links"))
+        # A row without links sends to its own title.
+        own = F.when(F.size("links") > 0, F.col("links")).otherwise(F.array("title"))
+        rows = lists.select("title", "links", F.lit(True).alias("first"), F.lit(walkers).alias("n")).unionByName(
+            graph.select("title", own.alias("links"), F.lit(False).alias("first"), F.lit(walkers).alias("n"))
         )
-        # Only ranked titles can be stood on; a surfer leaving V stops.
-        nxt = moved.join(lists.select("title"), moved.at == lists.title, "left_semi")
-        if step % checkpoint_every == checkpoint_every - 1:
-            current = cut_lineage(nxt)
-            left = current.count()
-        else:
-            current = keep(nxt)
-            left = current.count()
-            held.append(current)
-        if left == 0:
-            break
-    total = visits[0]
-    for v in visits[1:]:
-        total = total.unionByName(v)
-    counts = total.groupBy("at").agg(F.sum("n").alias("visits"))
-    scale = float(alpha) / int(n_pages) / walkers
-    out = lists.select("title").join(counts, lists.title == counts.at, "left").select(
-        "title",
-        (F.coalesce("visits", F.lit(0)) * F.lit(scale)).alias("rank"),
-        F.coalesce("visits", F.lit(0)).cast("long").alias("visits"),
-    )
-    result = cut_lineage(out)
-    lists.unpersist()
-    for h in held:
-        h.unpersist()
+        seen = lists.select("title", F.lit(walkers).cast("long").alias("visits"), F.lit(0).cast("long").alias("there"))
+        for k in range(1, iterations + 1):
+            standing = written_table(_moved(rows, alpha, k, seed), "surfers")
+            counted = standing.where(~F.col("first") if k == iterations else F.col("first"))
+            visits, there = (F.lit(0), F.col("n")) if k == iterations else (F.col("n"), F.lit(0))
+            seen = seen.unionByName(counted.select("title", visits.alias("visits"), there.alias("there")))
+            rows = standing.join(lists, "title")
+        totals = seen.groupBy("title").agg(F.sum("visits").alias("visits"), F.sum("there").alias("there"))
+        rank = (F.col("visits") * float(alpha) + F.col("there")) / (float(n_pages) * walkers)
+        ranked = totals.join(lists.select("title"), "title", "left_semi")
+        result = written_table(ranked.select("title", rank.alias("rank"), "visits"), "estimated-ranks")
+        lists.unpersist()
     return result

@@ -29,9 +29,10 @@ def build_link_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines without title or body, with the reason."""
+    """Lines without title or body, with the reason, written to a new quarantine table."""
     lines = parse_input(spark, folder, "line_id", "dump_file", "byte_offset")
-    return ex.quarantine_malformed_lines(lines).select("line_id", "dump_file", "byte_offset", "reason")
+    malformed = ex.quarantine_malformed_lines(lines).select("line_id", "dump_file", "byte_offset", "reason")
+    return written_table(malformed, "quarantine")
 
 
 def count_pages(spark: SparkSession, folder: str) -> DataFrame:

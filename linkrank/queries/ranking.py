@@ -14,8 +14,10 @@ from linkrank.operators import rank as rk
 from linkrank.plans import pagerank as pr
 from linkrank.plans.engine import rank_graph_rows
 from linkrank.plans.montecarlo import monte_carlo_ranks as surf
+from linkrank.plans.run import rank_and_store
+from linkrank.plans.runs import state_lines
 from linkrank.queries.common import STANDARD_ALPHA, STANDARD_ITERATIONS, stored_graph
-from linkrank.session import scratch_path
+from linkrank.session import partition_count, scratch_path
 from linkrank.sources import state as st
 
 ALPHA_SWEEP = [0.05, 0.15, 0.3, 0.5, 0.85]
@@ -78,17 +80,12 @@ def rank_step(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compute_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    """The ranking job: state after K iterations; every iteration's state is written.
-
-    The state of iteration k goes to ``<new folder>/iteration=k`` (Parquet).
-    """
-    out = scratch_path(spark, "state")
-
-    def store(k: int, ranks: DataFrame) -> None:
-        ranks.select("title", F.col("rank_0").alias("rank")).write.parquet(f"{out}/iteration={k}")
-
-    state = pr.compute_ranks(_graph(spark, folder), STANDARD_ALPHA, STANDARD_ITERATIONS, on_step=store)
-    return state.select("title", "rank", "links")
+    """The ranking job: every iteration's state is written to a new folder; the last one read back."""
+    out = scratch_path(spark, "ranks")
+    graph = _graph(spark, folder)
+    rank_and_store(graph, _n_pages(graph), STANDARD_ALPHA, STANDARD_ITERATIONS, partition_count(spark), out)
+    _, lines = st.read_run(spark, out)
+    return state_lines(lines.where(F.col("iteration") == STANDARD_ITERATIONS)).select("title", "rank", "links")
 
 
 def rank_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +249,7 @@ def write_state_files(state: DataFrame, out: str) -> None:
 def monte_carlo_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Rank estimates from 16 random surfers per ranked page."""
     graph = _graph(spark, folder)
-    return surf(gr.kept_lists(graph), _n_pages(graph), STANDARD_ALPHA).select("title", "rank", "visits")
+    return surf(graph, _n_pages(graph), STANDARD_ALPHA, STANDARD_ITERATIONS).select("title", "rank", "visits")
 
 
 def hub_share_by_iteration(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,8 +18,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` is honoured when the context starts; a folder set
     later through the conf is applied to the context here.  When neither is
-    set, a folder under the warehouse directory (``spark.sql.warehouse.dir``,
-    the location a cluster shares for managed tables) is used.
+    set, a session in local mode uses a folder under its warehouse directory;
+    on a cluster that is an error, since executors may not share that folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -27,6 +27,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/linkrank-checkpoints"
     sc.setCheckpointDir(configured)

@@ -1,5 +1,6 @@
 """Plan checks: built-in expressions only, and one shuffle per rank iteration."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators.extract import parse_dump
@@ -49,13 +50,21 @@ def test_iteration_shuffles_only_partial_sums(spark):
         graph.release()
 
 
-def test_surfer_estimate_close_to_fixed_point(spark):
-    rows = [("A", ["B", "C"]), ("B", ["C", "A"]), ("C", ["A"]), ("D", ["A", "X"])]
-    kept = spark.createDataFrame(rows, "title string, links array<string>")
-    est = {r.title: r.rank for r in monte_carlo_ranks(kept, 4, 0.15, walkers=800).collect()}
-    exact = brute.rank(rows, 0.15, 80)
-    for t, v in exact.items():
-        assert abs(est[t] - v) / v < 0.1
+@pytest.mark.parametrize("iterations", [1, 2, 6])
+def test_surfer_estimate_close_to_exact_ranks(spark, iterations):
+    rows = [("A", ["B", "C"]), ("B", ["C", "A"]), ("C", ["A"]), ("D", ["A", "X"]), ("A", ["D"]), ("A", []), ("E", [])]
+    graph = spark.createDataFrame(rows, "title string, links array<string>")
+    est = {r.title: r.rank for r in monte_carlo_ranks(graph, len(rows), 0.15, iterations, walkers=3000).collect()}
+    exact = brute.rank(rows, 0.15, iterations)
+    assert est == pytest.approx(exact, rel=0.05)
+
+
+def test_cached_tables_do_not_grow_with_iterations(spark):
+    g = spark.createDataFrame([("A", ["B", "C"]), ("B", ["C"]), ("C", ["A"])], "title string, links array<string>")
+    cached = {}
+    count = lambda k, _: cached.update({k: spark.sparkContext._jsc.getPersistentRDDs().size()})
+    engine.rank_graph_rows(g, [0.15], 13, on_step=count)
+    assert cached[12] <= cached[6]
 
 
 def test_plan_size_does_not_grow_with_iterations(spark):
