@@ -148,3 +148,22 @@ def unresolved_link_fixes(kept: DataFrame, titles: DataFrame) -> DataFrame:
 def namespace_of(title: F.Column) -> F.Column:
     """What stands before a title's first colon ("Category" in "Category:Rivers"), or '' without one."""
     return F.when(F.instr(title, ":") > 0, F.substring_index(title, ":", 1)).otherwise(F.lit(""))
+
+
+def anchor_texts(pages: DataFrame) -> DataFrame:
+    """The words that other pages use for a page: ``title, label, occurrences, sources``.
+
+    ``pages`` has one row ``title, links`` per page.  A link names a page up to
+    its first '|' or '#'; what follows the first '|' is the label, or else the
+    whole link.  Links of a page to itself and to unknown titles do not count.
+    """
+    link = F.col("link")
+    named = pages.select(F.col("title").alias("source"), F.explode("links").alias("link")).select(
+        "source",
+        F.substring_index(F.substring_index(link, "|", 1), "#", 1).alias("title"),
+        F.element_at(F.split(link, r"\|", 2), -1).alias("label"),
+    )
+    # Counted per source first: a label used everywhere is then summed from partial counts.
+    per_source = named.where("title <> source").groupBy("title", "label", "source").agg(F.count(F.lit(1)).alias("n"))
+    labels = per_source.groupBy("title", "label").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("sources"))
+    return labels.join(pages.select("title"), "title", "left_semi").select("title", "label", "occurrences", "sources")

@@ -99,3 +99,20 @@ def rank_step(state: DataFrame, n_pages: int, alpha: float, compat: bool = False
         (F.lit(one_minus_alpha) * F.col("inbound") + F.lit(jump)).alias("rank"),
         "links",
     )
+
+
+def rank_sources(state: DataFrame, n_pages: int, alpha: float) -> DataFrame:
+    """What each page adds to the next ranks of the pages it links to.
+
+    ``state`` is ``(title, rank, links)`` with one row per title.  Returns
+    ``title, source, contribution, fraction``: ``contribution`` is the part of
+    the new rank of ``title`` that comes from ``source``, ``fraction`` its share
+    of that rank.  Links to titles without a row are left out.
+    """
+    check_parameters(alpha, n_pages)
+    one_minus_alpha, jump = update_constants(alpha, n_pages)
+    sent = state.select(F.col("title").alias("source"), (F.col("rank") / F.size("links")).alias("share"), F.explode("links").alias("title"))
+    pairs = sent.groupBy("title", "source").agg((F.lit(one_minus_alpha) * F.first("share") * F.count(F.lit(1))).alias("contribution"))
+    # Summed per title before the join, so that a hub arrives as one row per task.
+    totals = pairs.groupBy("title").agg((F.sum("contribution") + F.lit(jump)).alias("rank")).join(state.select("title"), "title", "left_semi")
+    return pairs.join(totals, "title").select("title", "source", "contribution", (F.col("contribution") / F.col("rank")).alias("fraction"))

@@ -251,13 +251,14 @@ def iterate(
     max_steps: int,
     compat: bool,
     varying_steps: bool = False,
-    on_step: Callable[[int, DataFrame], None] | None = None,
+    on_step: Callable[[int, DataFrame], bool | None] | None = None,
     checkpoint_every: int = 3,
 ) -> DataFrame:
     """Run steps 2..max_steps from the first-step ranks; returns the last ranks.
 
     ``on_step(k, ranks)`` receives the ranks after every step k; those of a
-    step that is not checkpointed are cached until the next checkpoint.  With
+    step that is not checkpointed are cached until the next checkpoint.  When
+    it returns true, that step is the last.  With
     ``varying_steps`` a group stops once it has run its own ``steps``.
 
     Every ``checkpoint_every``-th step (and the last) is checkpointed to the
@@ -269,11 +270,12 @@ def iterate(
     # every step is checkpointed.
     ranks = cut_lineage(start) if checkpoint_every <= 1 or max_steps == 1 else keep(start)
     held: list[DataFrame] = []
-    if on_step:
-        on_step(1, ranks)
+    ended = bool(on_step and on_step(1, ranks))
     if checkpoint_every > 1 and max_steps > 1:
         held.append(ranks)
     for k in range(2, max_steps + 1):
+        if ended:
+            break
         new = next_ranks(g, ranks, compat, step=k if varying_steps else None)
         cut = k == max_steps or checkpoint_every <= 1 or k % checkpoint_every == 0
         if cut:
@@ -282,9 +284,10 @@ def iterate(
             # Computed (and cached) by the job of the next checkpointed step.
             ranks = new.persist(StorageLevel.MEMORY_AND_DISK)
             held.append(ranks)
-        if on_step:
-            on_step(k, ranks)
-        if cut:
+        ended = bool(on_step and on_step(k, ranks))
+        if ended and not cut:
+            ranks = cut_lineage(ranks)
+        if cut or ended:
             # Nothing reads the steps before a checkpoint any more.
             for h in held:
                 h.unpersist()
@@ -298,7 +301,7 @@ def rank_graph_rows(
     iterations: int,
     compat: bool = False,
     num_partitions: int | None = None,
-    on_step: Callable[[int, DataFrame], None] | None = None,
+    on_step: Callable[[int, DataFrame], bool | None] | None = None,
     checkpoint_every: int = 3,
     with_links: bool = False,
     step_with_links: bool = False,
@@ -333,8 +336,8 @@ def rank_graph_rows(
         if on_step is not None and step_with_links:
             links = table.select("title", F.col("kept").alias("links"))
 
-            def callback(k: int, ranks: DataFrame) -> None:
-                on_step(k, ranks.join(links, "title"))
+            def callback(k: int, ranks: DataFrame) -> bool | None:
+                return on_step(k, ranks.join(links, "title"))
 
         ranks = iterate(g, start, iterations, compat, on_step=callback, checkpoint_every=checkpoint_every)
         if with_links:
@@ -355,7 +358,7 @@ def rank_grouped_rows(
     resplit_kept: bool = False,
     scale_by_inv_n: bool = True,
     num_partitions: int | None = None,
-    on_step: Callable[[int, DataFrame], None] | None = None,
+    on_step: Callable[[int, DataFrame], bool | None] | None = None,
 ) -> DataFrame:
     """Rank many graphs at once, one per value of ``keys``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from linkrank.queries.oracle_sql import CLASSIFIED_CTE, RANK_PAGES_SQL
+from linkrank.queries.oracle_sql import CLASSIFIED_CTE, RANK_PAGES_SQL, rank_ctes
 
 # The whole run returns the standard ranking.
 RUN_RANKING_SQL = RANK_PAGES_SQL
@@ -78,3 +78,16 @@ SELECT as_of, position, title, rank FROM (
   SELECT as_of, title, rank, (row_number() OVER (PARTITION BY as_of ORDER BY rank DESC, title))::INTEGER AS position
   FROM g10) WHERE position <= 10
 """
+
+# Ranks after twenty uninterrupted iterations.
+CONTINUE_RANKING_SQL = f"WITH {CLASSIFIED_CTE}, {rank_ctes(0.15, 20)} SELECT title, rank FROM r20"
+
+# Link labels per page title, from the newest revisions.
+ANCHOR_TEXTS_SQL = f"""
+WITH newest AS MATERIALIZED ({UPSERT_GRAPH_SQL}),
+occurrence AS (SELECT title AS source, unnest(links) AS link FROM newest),
+named AS (SELECT source, split_part(split_part(link, '|', 1), '#', 1) AS title,
+                 CASE WHEN strpos(link, '|') > 0 THEN substr(link, strpos(link, '|') + 1) ELSE link END AS label FROM occurrence)
+SELECT title, label, count(*) AS occurrences, count(DISTINCT source) AS sources
+FROM named WHERE title <> source AND title IN (SELECT title FROM newest) GROUP BY title, label
+"""

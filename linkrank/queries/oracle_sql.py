@@ -386,3 +386,12 @@ HUB_SHARE_BY_ITERATION_SQL = _ranked(
         for k in range(1, 11)
     ),
 )
+
+# What every linking page adds to a page's rank in the last iteration.
+RANK_SOURCES_SQL = _ranked(
+    0.15,
+    10,
+    """SELECT e.dst AS title, e.src AS source, 0.85::DOUBLE * any_value(a.rank) * count(*) / any_value(e.deg) AS contribution,
+              0.85::DOUBLE * any_value(a.rank) * count(*) / any_value(e.deg) / any_value(b.rank) AS fraction
+       FROM edges e JOIN r9 a ON a.title = e.src JOIN r10 b ON b.title = e.dst GROUP BY e.dst, e.src""",
+)

@@ -156,6 +156,12 @@ def rank_with_degrees(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rank_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every page's rank each page that links to it contributes."""
+    ranks, n = rank_graph_rows(_graph(spark, folder), [STANDARD_ALPHA], STANDARD_ITERATIONS - 1, with_links=True)
+    return rk.rank_sources(ranks.select("title", F.col("rank_0").alias("rank"), "links"), n, STANDARD_ALPHA)
+
+
 def rank_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked pages per power of ten of their rank, with the rank total per bucket."""
     state = _titles_and_ranks(spark, folder)

@@ -51,6 +51,11 @@ def checkpoint_rank_mass(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("run_id", "iteration", "n_titles", "total_rank", "min_rank", "below_floor")
 
 
+def prune_run_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stored state files are still needed; those are written to a new folder."""
+    return rn.prune_state(*_tables(spark, folder), output=scratch_path(spark, "pruned"))
+
+
 def resume_run(spark: SparkSession, folder: str) -> DataFrame:
     """Finish every stopped run from its last complete iteration; new iterations are written."""
     runs, lines = _tables(spark, folder)

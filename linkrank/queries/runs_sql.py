@@ -127,6 +127,16 @@ CHECKPOINT_RANK_MASS_SQL = _with(
     _STATUS_CTE,
 )
 
+# Stored files with their size, and whether a run's last complete state needs them.
+PRUNE_RUN_STATE_SQL = _with(
+    """SELECT s.run_id, s.path, count(*) AS n_lines, sum(octet_length(encode(d.value)))::BIGINT AS n_bytes,
+              coalesce(any_value(s.iteration) = any_value(t.last_complete), true) AS keep
+       FROM state_lines s JOIN dedup d USING (run_id, path, line_no) LEFT JOIN status t ON t.run_id = s.run_id GROUP BY s.run_id, s.path""",
+    _ARGS_CTE,
+    _STATE_CTE,
+    _STATUS_CTE,
+)
+
 # One more iteration from the last complete state of unfinished valid runs.
 STEP_FROM_CHECKPOINT_SQL = _with(
     """SELECT s.run_id, s.title,
