@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.text import batch, document_texts, text_rows
+from linkrank.llm.text import batch, document_texts, some_labels, text_rows
 from linkrank.queries.common import table
 
 #: The training sample: at most so many labelled documents, each of at most so many characters.
@@ -139,9 +139,10 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED,
     Labelled documents of more than ``longest`` characters are not trained on.
     Without labelled documents the untrained network comes back.
     """
-    known = labels.where("quality in (0, 1)").select("doc_id", "quality")
-    short = text_rows(docs).where(F.coalesce(F.length("text"), F.lit(0)) <= longest)
-    rows = short.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(labelled).select("text", "quality").toPandas()
+    # The labels are chosen before the join: no other text moves.
+    known = text_rows(docs).join(F.broadcast(some_labels(labels, labelled)), "doc_id")
+    short = known.where(F.coalesce(F.length("text"), F.lit(0)) <= longest)
+    rows = short.orderBy("place", "doc_id", "text", "quality").limit(labelled).select("text", "quality").toPandas()
     network = ByteNetwork()
     if len(rows):
         network.fit([(t or "").encode("utf-8") for t in rows["text"]], rows["quality"].to_numpy(np.float32))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkrank.queries.common import table
 
@@ -42,3 +43,16 @@ def batch(columns: dict) -> pa.RecordBatch:
 
 def longs(values) -> pa.Array:
     return pa.array(np.asarray(values, dtype=np.int64))
+
+
+def some_labels(labels: DataFrame, most: int) -> DataFrame:
+    """Up to ``2 * most`` rows ``doc_id, quality, place`` of labelled documents, for a join with their texts.
+
+    Rows with the smallest hash of their id (``place``) are taken.  There are
+    more than ``most``, as some of their documents may turn out to be unusable.
+    """
+    known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"), F.xxhash64("doc_id").alias("place"))
+    # A bound on the hash leaves few rows to order, however many labels there are.
+    share = min(1.0, 1.5 * most / max(1, known.count()))
+    bound = min(2**63 - 1, int(share * 2**64) - 2**63)
+    return known.where(F.col("place") <= bound).orderBy("place", "doc_id", "quality").limit(2 * most)
