@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected_components
-from linkrank.llm.text import batch, document_texts, longs, lower_words, text_rows
+from linkrank.llm.text import batch, document_texts, free_name, longs, lower_words, text_rows
 from linkrank.session import written_table
 
 SEED = 42
@@ -174,6 +174,14 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_of_groups(docs: DataFrame) -> DataFrame:
-    """The documents, without those that nearly repeat one with a smaller id."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("component_id < doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents, with exactly one row left of every near-duplicate group.
+
+    It is the one with the smallest id; of rows with the same id one stays, and
+    a row without an id only where its group has no other.
+    """
+    key = free_name(docs, "row")
+    rows = written_table(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(key).alias("row"))
+    groups = near_duplicates(rows.select(place.alias("place"), "text"), id_col="place")
+    later = groups.where("component_id.row <> doc_id.row").select(F.col("doc_id.row").alias(key))
+    return rows.join(later, key, "left_anti").select(docs.columns)

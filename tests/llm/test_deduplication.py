@@ -70,6 +70,16 @@ def test_one_document_of_each_group_stays(spark, texts):
     assert 0 in ids and 18 not in ids and 19 not in ids
 
 
+def test_one_copy_survives_repeated_and_missing_ids(spark):
+    rng = random.Random(8)
+    one, two, three = (random_words(rng, 80) for _ in range(3))
+    rows = [(5, one), (5, one), (None, one), (None, two), (None, two), (7, three), (7, three), (3, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = simhash.first_of_groups(docs)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(5, one), (None, two), (3, three)} and kept.count() == 3
+    assert sorted(r.text for r in repeats.strip_repeats(kept).collect()) == sorted([one, two, three])
+
+
 def strings(text):
     raw = (text or "").encode()
     return [raw[i : i + 200] for i in range(len(raw) - 199)]
