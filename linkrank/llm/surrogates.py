@@ -1,7 +1,9 @@
 """Replaces personal data in texts by keyed surrogates of the same kind and form.
 
 Detected are e-mail and IP addresses, card, account, social security and phone
-numbers, secrets, and names of people.  A surrogate depends only on the secret
+numbers, secrets, and names of people.  People are found by a form of address
+or a known given name; their family names are then replaced wherever they stand
+alone in the same document.  A surrogate depends only on the secret
 key and on what it stands for, so the same person or number gets the same one
 in every document, however it is written; different ones never share one.
 Everything here is Spark expressions.
@@ -14,11 +16,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.llm.names import KNOWN
 from linkrank.llm.text import free_name
 from linkrank.queries.common import table
 from linkrank.session import written_table
 
-# Given names by gender and script, found in texts and used as surrogates.
+# Given names by gender and script that surrogates are drawn from.
 GIVEN = {
     ("f", "latin"): "Anna Maria Sophie Laura Julia Emma Clara Elena Carmen Lucia Alice Camille Mary Linda Susan Karen Sarah Helen Ruth Jane",
     ("m", "latin"): "John James Robert Michael David Thomas Peter Paul Daniel Martin Felix Hans Karl Pierre Louis Carlos Miguel Pablo Mark George",
@@ -35,20 +38,41 @@ FAMILY_END = {"latin": "er", "cyrillic": "енко"}
 LETTERS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя"}
 
 _ANY = lambda names: "|".join(" ".join(names).split())
-_WORD = r"\p{Lu}[\p{L}'’-]*\p{L}"
+
+
+def _tree(words: list[str]) -> str:
+    """A pattern for any of ``words`` that looks at each letter once, however many there are."""
+    after: dict[str, list[str]] = {}
+    for w in sorted(set(words)):
+        after.setdefault(w[:1], []).append(w[1:])
+    ends = after.pop("", None) is not None
+    branches = "|".join(first + _tree(rest) for first, rest in after.items())
+    return f"(?:{branches}){'?' if ends else ''}" if branches else ""
+
+
+_GIVEN = {g: _tree(" ".join([KNOWN[g], *(v for (gender, _), v in GIVEN.items() if gender == g)]).split()) for g in "fmn"}
+_ANY_GIVEN = _tree(" ".join([*KNOWN.values(), *GIVEN.values()]).split())
+# A capitalised word, without the 's of a genitive.
+_WORD = r"\p{Lu}(?:\p{L}+|(?=['’]\p{Lu}))(?:['’-]\p{L}{2,})*"
+_INITIALS = r"\p{Lu}\.(?:[ -]?\p{Lu}\.)*"
+_LINK = r"(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|bin|ibn|al|el|zu)(?!\p{L})"
 _TITLE = rf"(?:{_ANY(TITLES.values())})\.?\s"
+#: What follows a person's first name part: up to three more parts, and the family name.
+_REST = rf"(?:(?: (?:{_INITIALS}|{_LINK}|{_WORD})){{0,3}} {_WORD}|\s{_WORD})"
+_HEX = "[0-9a-fA-F]{1,4}"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?<![\p{L}\p{N}_-])(?:AKIA[0-9A-Z]{16}|gh[oprsu]_[A-Za-z0-9]{20,}|sk-[A-Za-z0-9_-]{16,}|[0-9a-fA-F]{32,128})(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
+    "ipv6": rf"(?<![\p{{L}}\p{{N}}:.])(?=[0-9a-fA-F:]*\d)(?:{_HEX}(?::{_HEX}){{7}}|(?:{_HEX}(?::{_HEX}){{0,6}})?::(?:(?:{_HEX}:){{0,5}}\d{{1,3}}(?:\.\d{{1,3}}){{3}}|{_HEX}(?::{_HEX}){{0,6}})?)(?![\p{{L}}\p{{N}}:])",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}.+-])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     "social": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
     "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,12}|\(\d{3,5}\) ?\d{3,4}[ .-]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\d)",
-    "name": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_TITLE}{_WORD}(?:\s{_WORD})?|(?:{_ANY(GIVEN.values())})\s{_WORD})",
+    "name": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_TITLE}(?:{_WORD}{_REST}?|{_INITIALS}{_REST})|{_ANY_GIVEN}(?:-{_WORD})?(?!\p{{L}}){_REST})",
 }
 # Looked for only where a word or number starts, which spares most positions of a text.
-ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?=[\p{{L}}\p{{N}}+(._%-])(?:{'|'.join(PATTERNS.values())})"
+ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?=[\p{{L}}\p{{N}}+(._%:-])(?:{'|'.join(PATTERNS.values())})"
 
 #: A literal U+0001 in a text becomes U+0001 U+0002 while entities are marked with U+0001 U+0003.
 _ESCAPED, _MARK = "\u0001\u0002", "\u0001\u0003"
@@ -76,33 +100,50 @@ def _gender(match: Column, given: Column) -> Column:
     """By the form of address, or else by the given name."""
     out = F.lit("n")
     for g in "mf":
-        names = _ANY(v for (gender, _), v in GIVEN.items() if gender == g)
-        out = F.when(given.rlike(f"^(?:{names})$"), g).otherwise(out)
+        out = F.when(given.rlike(rf"^{_GIVEN[g]}(?!\p{{L}})"), g).otherwise(out)
     for g in "mf":
         out = F.when(match.rlike(rf"^(?:{_ANY([TITLES[g]])})\.?\s"), g).otherwise(out)
     return out
 
 
+def _name_parts(match: Column) -> Column:
+    return F.split(F.regexp_replace(match, rf"^{_TITLE}", ""), r"\s+")
+
+
+def _name_item(match: Column, part: Column, at: Column, size: Column) -> Column:
+    """``kind`` and ``value`` of a part of a name; null for initials and words like ``van``."""
+    given = (at < size - 1) & ((at == 0) | part.rlike(f"^{_ANY_GIVEN}$"))
+    kind = F.when(given, F.concat(F.lit("given "), _gender(match, part), F.lit(" "), _script(part))).otherwise(F.concat(F.lit("family "), _script(part)))
+    return F.when(~part.rlike(rf"^\p{{Ll}}|\.$"), F.struct(kind.alias("kind"), part.alias("value")))
+
+
+def _ipv6(c: Column) -> Column:
+    """An IPv6 address with all eight groups, without leading zeros."""
+    groups = lambda side: F.filter(F.split(side, ":"), lambda g: g != "")
+    left, right = groups(F.substring_index(c, "::", 1)), groups(F.when(c.contains("::"), F.substring_index(c, "::", -1)).otherwise(""))
+    zeros = F.array_repeat(F.lit("0"), F.greatest(F.lit(0), 8 - F.size(left) - F.size(right)))
+    return F.lower(F.array_join(F.transform(F.concat(left, zeros, right), lambda g: F.regexp_replace(g, "^0+(?=.)", "")), ":"))
+
+
 def _items(match: Column) -> Column:
     """What a match stands for: ``kind`` and ``value``, written the same way wherever it occurs.
 
-    A name has an item for the given and one for the family name, so that a
+    A name has an item for every given and family name in it, so that a
     person keeps the family name where only that is used.
     """
     kind = _kind(match)
-    own = F.regexp_replace(match, rf"^{_TITLE}", "")
-    given, family = F.regexp_extract(own, r"^(\S+)\s", 1), F.regexp_extract(own, r"(\S+)$", 1)
     item = lambda k, v: F.struct(k.alias("kind"), v.alias("value"))
-    last = item(F.concat(F.lit("family "), _script(family)), family)
-    first = item(F.concat(F.lit("given "), _gender(match, given), F.lit(" "), _script(given)), given)
+    parts = _name_parts(match)
+    names = F.filter(F.transform(parts, lambda p, i: _name_item(match, p, i, F.size(parts))), lambda x: x.isNotNull())
     value = (
         F.when(kind.isin("card", "social"), _digits(match))
         .when(kind == "phone", F.regexp_replace(match, r"[^\d+]", ""))
         .when(kind == "account", F.regexp_replace(match, " ", ""))
         .when(kind == "email", F.lower(match))
+        .when(kind == "ipv6", _ipv6(match))
         .otherwise(match)
     )
-    return F.when(kind != "name", F.array(item(kind, value))).when(given == "", F.array(last)).otherwise(F.array(first, last))
+    return F.when(kind != "name", F.array(item(kind, value))).otherwise(names)
 
 
 def _luhn(digits: Column) -> Column:
@@ -130,6 +171,7 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
     out = (
         F.when(kind == "email", F.concat(redrawn(F.substring_index(value, "@", 1)), F.lit("@mail"), number(F.lit(37)) % 1000, F.lit(".example.org")))
         .when(kind == "ip", F.array_join(F.transform(F.split(value, r"\."), lambda _, i: (number(i) % 254 + 1).cast("string")), "."))
+        .when(kind == "ipv6", F.concat(F.lit("2001:db8"), F.array_join(F.transform(F.sequence(F.lit(1), F.lit(6)), lambda i: F.concat(F.lit(":"), F.lower(F.hex(number(i) % 65535 + 1)))), "")))
         .when(kind == "card", F.concat(front, F.pmod(_luhn(value) - _luhn(F.concat(front, F.lit("0"))), F.lit(10)).cast("string")))
         .when(kind == "account", redrawn(value, 2))
         .when(kind == "phone", redrawn(value, 2))
@@ -174,8 +216,8 @@ def distinct_surrogates(items: DataFrame, key: str) -> DataFrame:
 def _written(match: Column, found: Column) -> Column:
     """The surrogate text of a match: the new values in the form of the old ones."""
     items = _items(match)
-    new = F.transform(items, lambda x: F.element_at(found, F.concat_ws("\u0001", x["kind"], x["value"])))
-    kind, only = items[0]["kind"], new[0]
+    surrogate = lambda x: F.element_at(found, F.concat_ws("\u0001", x["kind"], x["value"]))
+    kind, only = items[0]["kind"], surrogate(items[0])
 
     def laid_over(plain: str) -> Column:
         """``only`` with the separators of the match, which ``plain`` does not match."""
@@ -183,10 +225,23 @@ def _written(match: Column, found: Column) -> Column:
         step = lambda s, c: F.when(c.rlike(plain), F.struct(F.concat(s["text"], F.substr(only, s["at"], F.lit(1))).alias("text"), (s["at"] + 1).alias("at"))).otherwise(F.struct(F.concat(s["text"], c).alias("text"), s["at"].alias("at")))
         return F.aggregate(F.split(match, ""), start, step)["text"]
 
+    parts = _name_parts(match)
+    family = surrogate(_name_item(match, F.element_at(parts, -1), F.size(parts) - 1, F.size(parts)))
+    # Initials become that of the new family name, so that they tell nothing.
+    initials = lambda p: F.regexp_replace(p, r"\p{Lu}", F.substr(family, F.lit(1), F.lit(1)))
+    new = F.transform(parts, lambda p, i: F.when(p.rlike(r"\.$"), initials(p)).when(p.rlike(r"^\p{Ll}"), p).otherwise(surrogate(_name_item(match, p, i, F.size(parts)))))
     name = F.concat(F.regexp_extract(match, rf"^({_TITLE})?", 0), F.array_join(new, " "))
     return F.when(kind.isin("card", "social"), laid_over(r"\d")).when(kind == "phone", laid_over(r"[\d+]")).when(kind == "account", laid_over("[^ ]")).when(kind.rlike("^(given|family)"), name).otherwise(only)
 
 
+def _without_family_names(text: Column, found: Column) -> Column:
+    """``text`` with surrogates for words that are family names among the document's own ``found`` entities."""
+    words = F.split(F.regexp_replace(text, rf"(?<![\p{{L}}\p{{N}}]){_WORD}(?![\p{{L}}\p{{N}}])", f"{_MARK}$0{_MARK}"), _MARK)
+    new = lambda w: F.coalesce(F.element_at(found, F.concat(F.lit("family "), _script(w), F.lit("\u0001"), w)), w)
+    named = F.exists(F.map_keys(found), lambda k: k.startswith("family "))
+    return F.when(named, F.array_join(F.transform(words, lambda w, i: F.when(i % 2 == 1, new(w)).otherwise(w)), "")).otherwise(text)
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text_col``; all other columns, and texts without personal data, stay as they are.
 
@@ -202,7 +257,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     own, of = free_name(docs, "surrogates"), free_name(docs, "found_in")
     by_doc = found.join(new, ["kind", "value"]).groupBy("doc_id").agg(F.map_from_entries(F.collect_list(entry)).alias(own)).select(F.col("doc_id").alias(of), own)
     parts = F.split(F.regexp_replace(F.replace(text, F.lit("\u0001"), F.lit(_ESCAPED)), ENTITY, f"{_MARK}$0{_MARK}"), _MARK)
-    whole = F.array_join(F.transform(parts, lambda p, i: F.when(i % 2 == 1, _written(p, F.col(own))).otherwise(p)), "")
+    whole = F.array_join(F.transform(parts, lambda p, i: F.when(i % 2 == 1, _written(p, F.col(own))).otherwise(_without_family_names(p, F.col(own)))), "")
     changed = docs.where(holds).join(by_doc, ident.eqNullSafe(F.col(of)))
     names = [F.replace(whole, F.lit(_ESCAPED), F.lit("\u0001")).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
     return docs.where(~holds).unionByName(changed.select(*names))

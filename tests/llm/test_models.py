@@ -107,6 +107,24 @@ def test_surrogates_keep_kind_form_and_identity(spark):
     assert digits(new[0].split("card ")[1]) == digits(new[1].split("with ")[1])
 
 
+def test_people_are_found_by_many_forms_of_their_names(spark):
+    # All people, addresses and sentences are made up for this test.
+    texts = [
+        "We met William Brown and Elizabeth Jones. Later Brown left; Jones's car stayed.",
+        "John F. Kennedy, Mary Anne Smith and Ludwig van Beethoven spoke. Smith was late, said Dr. J. R. Miller.",
+        "From fe80::1ff:fe23:4567:890a and 2001:0db8:0:0:0:0:0:99 at 12:30:45, std::vector and a :: b.",
+        "The Brown bear met Jones.", "Again 2001:db8::99 called.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "key").collect()}
+    for name in ("William", "Brown", "Elizabeth", "Jones", "John", "F.", "Kennedy", "Mary", "Anne", "Smith", "Ludwig", "Beethoven", "J. R.", "Miller", "fe80", "0:99"):
+        assert not any(name in new[i] for i in range(3)), (name, new)
+    first = new[0].replace(".", "").replace(";", "").replace("'s", "").split()
+    assert first[3] == first[8] and first[6] == first[10]
+    assert new[2].endswith(" at 12:30:45, std::vector and a :: b.") and new[3] == texts[3]
+    assert new[2].split()[3] == new[4].split()[1] != "2001:db8::99"
+
+
 def test_surrogates_of_many_names_stay_distinct(spark):
     rows = spark.range(5000).selectExpr("'family latin' AS kind", "concat('Name', id) AS value")
     found = surrogates.distinct_surrogates(rows, "key")
