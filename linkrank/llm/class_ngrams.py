@@ -3,9 +3,11 @@
 Words are put into classes by exchange clustering: each moves to the class
 that makes the observed class bigrams likeliest.  A text's probability is the
 product of its class transitions and of each word's share in its class, both
-smoothed.  The most frequent words have a place of their own in the
-clustering; the others move together with all words of the same ending, so
-every word, known or not, has a class.
+smoothed.  A first clustering of the most frequent words, and of groups of
+endings for the rest, gives every word a class to start from.  Then all words
+of the training texts move one by one, in tasks, by the classes of their
+neighbours.  Words that the training did not see take the class that is most
+common among rare words of the same ending.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +28,10 @@ from linkrank.session import written_table
 
 END = b""  # the token after a text's last word; no word is empty
 CLASSES = 32
-#: Most frequent words clustered one by one, and groups of endings for the rest.
+#: Most frequent words, and groups of endings for the rest, that the first clustering starts from.
 OWN, ENDINGS = 400, 400
+#: Moves of all words, at most; they end earlier when the likelihood gains less than this share.
+PASSES, LEAST_GAIN = 3, 0.01
 #: Words whose counts go to every task, at most; the counts of the others are joined.
 SENT = 200_000
 SMOOTHING = 0.5
@@ -89,6 +94,14 @@ class Units:
         return units, at
 
 
+    def ids(self, tokens: list[bytes], at: np.ndarray) -> np.ndarray:
+        """A number for each token: its place among the frequent words, or a negative 63-bit hash."""
+        out = at.copy()
+        others = np.flatnonzero(at < 0)
+        out[others] = [-1 - (xxhash.xxh64_intdigest(tokens[i]) >> 1) for i in others.tolist()]
+        return out
+
+
 @lru_cache(maxsize=2)
 def _places(words: tuple[bytes, ...]) -> dict[bytes, int]:
     return {w: i for i, w in enumerate(words)}
@@ -155,6 +168,107 @@ def exchange_clusters(bigrams: np.ndarray, classes: int = CLASSES, passes: int =
     return of
 
 
+def word_pairs(docs: DataFrame, units: Units, classes: np.ndarray) -> DataFrame:
+    """Words ``a`` followed by ``b`` (numbers as by ``Units.ids``), their first classes, and how often; pairs may repeat."""
+    def summed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        a, b, ca, cb = np.concatenate(parts, axis=1)
+        mixed = a.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + b.view(np.uint64)
+        _, first, n = np.unique(mixed, return_index=True, return_counts=True)
+        return batch({"a": longs(a[first]), "b": longs(b[first]), "ca": pa.array(ca[first].astype(np.int32)), "cb": pa.array(cb[first].astype(np.int32)), "n": longs(n)})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, waiting, size = units.lookup(), [], 0
+        for b in batches:
+            for text in b.column("text"):
+                tokens = [END, *lower_words(text.as_py()), END]
+                found, at = units.of(tokens, places)
+                ids, own = units.ids(tokens, at), classes[found]
+                waiting.append(np.stack([ids[:-1], ids[1:], own[:-1], own[1:]]))
+                size += len(ids)
+                if size > 1_000_000:
+                    yield summed(waiting)
+                    waiting, size = [], 0
+        if waiting:
+            yield summed(waiting)
+
+    return docs.select("text").mapInArrow(run, "a long, b long, ca int, cb int, n long")
+
+
+def with_classes(pairs: DataFrame, known: DataFrame, side: str) -> DataFrame:
+    """``pairs`` with the class of word ``side`` from ``known``; words not in there keep theirs.
+
+    Frequent words are few and sent to all tasks; only rows with rare words are shuffled.
+    """
+    new = known.select(F.col("word").alias("w"), F.col("class").alias("new"))
+    frequent = pairs.where(F.col(side) >= 0).join(F.broadcast(new.where("w >= 0")), F.col(side) == F.col("w"), "left")
+    rare = pairs.where(F.col(side) < 0).join(new.where("w < 0"), F.col(side) == F.col("w"), "left")
+    return frequent.unionByName(rare).withColumn(f"c{side}", F.coalesce("new", f"c{side}")).drop("w", "new")
+
+
+def contexts(pairs: DataFrame) -> DataFrame:
+    """Every ``word`` with its ``class`` and ``near``: how often each class stands before (``at`` from 0) and after it (from CLASSES)."""
+    row = lambda word, own, at: F.struct(F.col(word).alias("word"), F.col(own).alias("class"), at.alias("at"), F.col("n"))
+    both = pairs.select(F.inline(F.array(row("a", "ca", F.col("cb") + CLASSES), row("b", "cb", F.col("ca") + 0))))
+    counts = both.groupBy("word", "class", "at").agg(F.sum("n").alias("n"))
+    return counts.groupBy("word", "class").agg(F.collect_list(F.struct("at", "n")).alias("near"))
+
+
+def _near(b: pa.RecordBatch) -> np.ndarray:
+    lists = b.column("near")
+    out = np.zeros((len(b), 2 * CLASSES))
+    rows = np.repeat(np.arange(len(b)), lists.value_lengths().to_numpy())
+    cells = lists.flatten()
+    out[rows, cells.field("at").to_numpy()] = cells.field("n").to_numpy()
+    return out
+
+
+def class_bigrams(words: DataFrame) -> np.ndarray:
+    """How often each class follows another, from ``contexts``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((CLASSES, CLASSES))
+        for b in batches:
+            np.add.at(total, b.column("class").to_numpy(), _near(b)[:, CLASSES:])
+        yield batch({"pair": longs(np.arange(CLASSES**2)), "n": longs(total.ravel())})
+
+    out = np.zeros(CLASSES**2)
+    for row in words.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        out[row["pair"]] = row["n"]
+    return out.reshape(CLASSES, CLASSES)
+
+
+def moved_words(words: DataFrame, follows: np.ndarray) -> DataFrame:
+    """``word`` and the ``class`` in which its neighbours are likeliest."""
+    smooth = follows + SMOOTHING
+    before, after = np.log(smooth / smooth.sum(axis=0)), np.log(smooth / smooth.sum(axis=1, keepdims=True)).T
+    gains = np.concatenate([before, after])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield batch({"word": b.column("word"), "class": pa.array(np.argmax(_near(b) @ gains, axis=1).astype(np.int32))})
+
+    return words.mapInArrow(run, "word long, class int")
+
+
+def cluster_words(pairs: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The class of every word of ``pairs``, and how often each class follows another."""
+    def information(n: np.ndarray) -> float:
+        weight = lambda x: float((x * np.log(np.maximum(x, 1))).sum())
+        return weight(n) - weight(n.sum(axis=0)) - weight(n.sum(axis=1)) + weight(n.sum())
+
+    words = written_table(contexts(pairs), "contexts")
+    follows = class_bigrams(words)
+    for _ in range(PASSES):
+        moved = written_table(moved_words(words, follows), "classes")
+        after = written_table(contexts(with_classes(with_classes(pairs, moved, "a"), moved, "b")), "contexts")
+        new, old = class_bigrams(after), follows
+        if information(new) <= information(old):
+            break
+        words, follows = after, new
+        if information(new) < (1 + LEAST_GAIN) * information(old):
+            break
+    return words.select("word", "class"), follows
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Scores the texts of ``docs`` by a model learned from all of ``training``.
 
@@ -168,52 +282,70 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = written_table(word_counts(training), "word-counts")
     train_tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     units = Units(frequent_words(counts, SENT))
-    bigrams = unit_bigrams(training, units)
-    classes = exchange_clusters(bigrams)
-    onto = np.eye(CLASSES)[classes]
-    follows = onto.T @ bigrams @ onto
+    first = exchange_clusters(unit_bigrams(training, units))
+    clustered, follows = cluster_words(written_table(word_pairs(training, units, first), "word-pairs"))
     moves = np.log10((follows + SMOOTHING) / (follows.sum(axis=1, keepdims=True) + SMOOTHING * CLASSES))
 
-    def class_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = units.lookup()
         for b in batches:
-            own = classes[units.of(b.column("word").to_pylist(), places)[0]]
-            n = np.bincount(own, b.column("n").to_numpy(zero_copy_only=False) + 1, CLASSES)
-            yield batch({"class": longs(np.arange(CLASSES)), "n": longs(n)})
+            tokens = b.column("word").to_pylist()
+            found, at = units.of(tokens, places)
+            yield batch({"word": longs(units.ids(tokens, at)), "times": b.column("n"), "group": longs([ending(t) for t in tokens])})
 
+    known = written_table(counts.mapInArrow(numbered, "word long, times long, group long").join(clustered, "word"), "known-words")
     sizes = np.ones(CLASSES)
-    for row in counts.mapInArrow(class_sizes, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).collect():
+    for row in known.groupBy("class").agg(F.sum(F.col("times") + 1).alias("n")).collect():
         sizes[row["class"]] += row["n"]
     shares = np.log10(sizes)
+    # Classes of the frequent words, then of the groups of endings.
+    own = np.zeros(len(units.words), np.int64)
+    frequent = known.where("word >= 0").select("word", "class").toPandas()
+    own[frequent["word"].to_numpy()] = frequent["class"].to_numpy()
+    groups = first.copy()
+    for row in known.where("word < 0").groupBy("group", "class").count().groupBy("group").agg(F.max_by("class", F.struct("count", "class")).alias("class")).collect():
+        groups[row["group"]] = row["class"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = units.lookup()
         for b in batches:
             for part in (b.slice(i, 500) for i in range(0, len(b), 500)):
-                rows, words, ns, known, logs, scores = [], [], [], [], [], []
+                sums, rows, pairs = [], [], []
                 for i, text in enumerate(part.column("text")):
-                    tokens = [*lower_words(text.as_py()), END]
+                    tokens = [END, *lower_words(text.as_py()), END]
                     found, at = units.of(tokens, places)
-                    own = classes[found]
-                    before = np.concatenate([[classes[0]], own[:-1]])
-                    rare = Counter(tokens[k] for k in np.flatnonzero(at < 0).tolist())
-                    rows += [i] * (1 + len(rare))
-                    words += [None, *rare]
-                    ns += [len(tokens), *rare.values()]
-                    known += [int((at >= 0).sum())] + [0] * len(rare)
-                    logs += [float(units.logs[at[at >= 0]].sum())] + [0.0] * len(rare)
-                    scores += [float(moves[before, own].sum() - shares[own].sum())] + [0.0] * len(rare)
+                    seen, ids = at >= 0, units.ids(tokens, at)
+                    classes = groups[found]
+                    classes[seen] = own[at[seen]]
+                    sent = seen[:-1] & seen[1:]
+                    score = moves[classes[:-1][sent], classes[1:][sent]].sum() - shares[classes[1:][sent]].sum()
+                    sums.append((len(tokens) - 1, int(seen[1:].sum()), float(units.logs[at[1:][seen[1:]]].sum()), float(score)))
+                    # What involves a rare word waits for the word's class.
+                    rows.append(np.full(int((~sent).sum()), i))
+                    pairs.append(np.stack([ids[:-1], ids[1:], classes[:-1], classes[1:]])[:, ~sent])
+                a, b2, ca, cb = np.concatenate(pairs, axis=1)
+                ns, seen_ns, logs, scores = zip(*sums)
+                at, none = np.concatenate([np.arange(len(sums)), *rows]), len(a)
+                fill = lambda values, kind: pa.array([*values, *[0] * none], kind)
+                late = lambda values, kind: pa.concat_arrays([pa.nulls(len(sums), kind), pa.array(values).cast(kind)])
                 yield batch({
-                    "doc_id": part.column("doc_id").take(longs(rows)), "word": pa.array(words, pa.binary()), "n": longs(ns),
-                    "known": longs(known), "logs": pa.array(logs, pa.float64()), "moves": pa.array(scores, pa.float64()),
+                    "doc_id": part.column("doc_id").take(longs(at)), "tokens": fill(ns, pa.int64()), "known": fill(seen_ns, pa.int64()), "logs": fill(logs, pa.float64()), "moves": fill(scores, pa.float64()),
+                    "a": late(a, pa.int64()), "b": late(b2, pa.int64()), "ca": late(ca, pa.int32()), "cb": late(cb, pa.int32()),
                 })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = written_table(docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, word binary, n long, known long, logs double, moves double"), "scored")
-    whole = parts.where("word is null").select("doc_id", F.col("n").alias("tokens"), "known", "logs", "moves")
-    rare = parts.where("word is not null").select("doc_id", "word", "n").join(counts.withColumnRenamed("n", "c"), "word")
-    rare = rare.select("doc_id", F.lit(0).cast("long").alias("tokens"), F.col("n").alias("known"), (F.col("n") * F.log10(F.col("c") + 1)).alias("logs"), F.lit(0.0).alias("moves"))
-    sums = whole.unionByName(rare).groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "logs", "moves")))
+    parts = written_table(docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, tokens long, known long, logs double, moves double, a long, b long, ca int, cb int"), "scored")
+    whole = parts.where("a is null").select("doc_id", "tokens", "known", "logs", "moves")
+    late = with_classes(parts.where("a is not null").select("doc_id", "a", "b", "ca", "cb"), known.where("word < 0"), "a")
+    rare = known.where("word < 0").select(F.col("word").alias("b"), "times", F.col("class").alias("new"))
+    late = late.where("b >= 0").withColumns({"times": F.lit(None).cast("long"), "new": F.lit(None).cast("int")}).unionByName(late.where("b < 0").join(rare, "b", "left"))
+    cb = F.coalesce("new", "cb")
+    figure = lambda values, at: F.element_at(F.array(*(F.lit(float(v)) for v in values)), at + 1)
+    late = late.select(
+        "doc_id", F.lit(0).cast("long").alias("tokens"), F.col("times").isNotNull().cast("long").alias("known"), F.coalesce(F.log10(F.col("times") + 1), F.lit(0.0)).alias("logs"),
+        figure((moves - shares).ravel(), F.col("ca") * CLASSES + cb).alias("moves"),
+    )
+    sums = whole.unionByName(late).groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "logs", "moves")))
     return sums.select(
         "doc_id", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("tokens") * float(np.log10(train_tokens + distinct + 1))).alias("base_score"), (F.col("logs") + F.col("moves")).alias("score"),

@@ -68,6 +68,16 @@ def test_language_model_counts_and_learns_order(spark):
     assert class_ngrams.score_texts(docs, docs.limit(0)).where("n_known = 0").count() == len(rows)
 
 
+def test_rare_words_of_one_ending_get_classes_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(class_ngrams, "SENT", 10)
+    rng = random.Random(3)
+    # Invented words that all end alike; those with an odd number always follow those with an even one.
+    line = lambda: " ".join(f"w{2 * rng.randrange(40)}xx w{2 * rng.randrange(40) + 1}xx" for _ in range(40))
+    docs = spark.createDataFrame([(i, line()) for i in range(150)], "doc_id long, text string")
+    found = class_ngrams.score_texts(docs, docs.where("doc_id < 100")).where("doc_id >= 100").collect()
+    assert len(found) == 50 and all(r.n_known == r.n_tokens == 81 and r.score > r.base_score + 15 for r in found)
+
+
 def test_neighbours_reach_most_of_the_nearest(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(1500, 24))
