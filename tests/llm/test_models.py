@@ -38,6 +38,9 @@ def test_rules_reject_unusual_documents(spark):
     assert found[1003].n_dup_lines == 1 and not found[1003].base_failed
     kept = quality_rules.keep_good(docs, labels)
     assert kept.columns == docs.columns and 230 <= kept.count() <= 240
+    # Invented rows without an id: one good text and one that is too short.
+    unnamed = spark.createDataFrame([(None, rows[1][1], ""), (None, "short", "")], docs.schema)
+    assert [r.text for r in quality_rules.keep_good(docs.unionByName(unnamed), labels).where("doc_id is null").collect()] == [rows[1][1]]
     assert quality_rules.judge(docs, labels.limit(0)).where("kept").count() == 300
     assert quality_rules.judge(docs.limit(0), labels).count() == 0
 
