@@ -96,15 +96,19 @@ def rows_of(langs: pa.Array, names: pa.Array, docs: np.ndarray, sources: pa.Arra
         yield batch({"lang": langs[part], "term": names[part], "docs": longs(docs[part]), "sources": lists[0], "times": lists[1]})
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = Block()
-    for b in batches:
-        for lang, source, text in zip(*(b.column(c).to_pylist() for c in ("lang", "source", "text"))):
-            block.add(lang, source, text)
-            if block.size > HELD:
-                yield from block.run()
-                block = Block()
-    yield from block.run()
+def _runs(held: int):
+    """Turns texts into runs of about ``held`` postings."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = Block()
+        for b in batches:
+            for lang, source, text in zip(*(b.column(c).to_pylist() for c in ("lang", "source", "text"))):
+                block.add(lang, source, text)
+                if block.size > held:
+                    yield from block.run()
+                    block = Block()
+        yield from block.run()
+
+    return run
 
 
 def _merged(least: int):
@@ -144,7 +148,7 @@ def _merged(least: int):
 def term_counts(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """``lang, term, source, n``: how often each source uses each term that is in ``least`` documents of the language."""
     texts = docs.select("lang", "source", F.col("text").cast("binary").alias("text"))
-    runs = texts.mapInArrow(_runs, POSTINGS).repartition("lang", "term").sortWithinPartitions("lang", "term")
+    runs = texts.mapInArrow(_runs(HELD), POSTINGS).repartition("lang", "term").sortWithinPartitions("lang", "term")
     merged = runs.mapInArrow(_merged(least), POSTINGS)
     return merged.select("lang", F.col("term").cast("string").alias("term"), F.inline(F.arrays_zip("sources", "times"))).toDF("lang", "term", "source", "n")
 

@@ -12,10 +12,11 @@ start.  Where an anchor occurs twice, the match is extended: all windows of
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,95 +28,118 @@ from linkrank.session import written_table
 LENGTH = 20
 #: Every difference modulo PERIOD is one between two of these places.
 PERIOD, COVER = 13, (0, 1, 3, 9)
-#: Rows that a task puts into one batch of results, but for a single longer text.
-TOGETHER = 200_000
-
-
-class _WordHashes(dict):
-    """64-bit hashes of words, computed once for each word that it remembers."""
+_BLANK = np.isin(np.arange(256), [*range(9, 14), 32])
+_IN_COVER = np.isin(np.arange(PERIOD), COVER)
+#: Bytes of text that a task hashes at a time.
+TOGETHER = 4_000_000
+
+
+@lru_cache(maxsize=2)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``2**bits`` powers of an odd number and of its inverse, modulo 2**64."""
+    both = []
+    for base in (0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)):
+        powers = np.full(1 << bits, base, np.uint64)
+        powers[0] = 1
+        both.append(np.multiply.accumulate(powers))
+    return both[0], both[1]
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of all texts, one after another, and how many words each text has."""
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    ends = ends - ends[0]
+    blank = _BLANK[data]
+    # A word starts after a blank or at the start of a text, and ends likewise.
+    starts = ~blank
+    starts[1:] &= blank[:-1]
+    starts[ends[:-1][ends[:-1] < len(data)]] = True
+    starts = np.flatnonzero(starts & ~blank)
+    last = ~blank
+    last[:-1] &= blank[1:]
+    last[ends[1:][ends[1:] > 0] - 1] = True
+    stops = np.flatnonzero(last & ~blank) + 1
+    out, done = np.empty(len(starts), np.uint64), 0
+    while done < len(starts):
+        # Whole words of about TOGETHER bytes; a longer one alone.
+        begin = starts[done]
+        until = max(done + 1, int(np.searchsorted(stops, begin + TOGETHER, "right")))
+        part = data[begin : stops[until - 1]]
+        powers, inverse = _powers(max(22, len(part).bit_length()))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * powers[: len(part)], out=sums[1:])
+        own = slice(done, until)
+        out[own] = (sums[stops[own] - begin] - sums[starts[own] - begin]) * inverse[starts[own] - begin]
+        done = until
+    out ^= out >> np.uint64(29)
+    out *= np.uint64(0xD6E8FEB86659FD93)
+    out ^= out >> np.uint64(32)
+    return out, np.diff(np.searchsorted(starts, ends))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
 
-    def of(self, text: bytes | None) -> np.ndarray:
-        found = (text or b"").split()
-        return np.fromiter(map(self.__getitem__, found), np.uint64, len(found))
+@lru_cache
+def _factors(length: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).integers(0, 2**63, length, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def window_hashes(hashes: np.ndarray, starts: np.ndarray, length: int, seed: int) -> np.ndarray:
     """A 64-bit hash of the ``length`` words from each start; other seeds give independent ones."""
-    factors = np.random.default_rng(seed).integers(0, 2**63, length, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     out = np.zeros(len(starts), np.uint64)
-    for i, factor in enumerate(factors):
+    for i, factor in enumerate(_factors(length, seed)):
         out += hashes[starts + i] * factor
     out ^= out >> np.uint64(32)
     return (out * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
 
 
-def anchor_places(words: int, length: int) -> np.ndarray:
-    """Where the anchors of a text of so many words begin; none in a text shorter than a window."""
-    if words < length:
-        return np.empty(0, np.int64)
-    places = np.arange(words - (length - PERIOD))
-    return places[np.isin(places % PERIOD, COVER)]
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches with about TOGETHER bytes of text, or a single longer one."""
+    for b in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(b.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // TOGETHER
+        bounds = np.flatnonzero(np.diff(ends, prepend=-1, append=-1))
+        for start, end in zip(bounds, bounds[1:]):
+            yield b.slice(start, end - start)
 
 
-def _batched(rows: Callable[[pa.RecordBatch], Iterator[tuple]], names: list[str]) -> Callable:
-    """Joins the arrays that ``rows`` gives for each text into batches; the first one is a number for all."""
+def _anchors(length: int) -> Callable:
+    """Each text's anchors: where they begin and their hashes; none in a text shorter than a window."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def out() -> pa.RecordBatch:
-            first, *others = zip(*held)
-            arrays = [np.repeat(np.array(first, np.int64), [len(x) for x in others[0]]), *map(np.concatenate, others)]
-            return batch(dict(zip(names, arrays)))
-
-        for b in batches:
-            for row in rows(b):
-                if len(row[1]):
-                    held.append(row)
-                    size += len(row[1])
-                if size > TOGETHER:
-                    yield out()
-                    held, size = [], 0
-        if held:
-            yield out()
+        size = length - PERIOD + 1
+        for b in _slices(batches):
+            hashes, sizes = word_hashes(b.column("text"))
+            text = np.repeat(np.arange(len(b)), sizes)
+            at = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            chosen = np.flatnonzero(_IN_COVER[at % PERIOD] & (sizes[text] >= length) & (at <= sizes[text] - size))
+            place = b.column("place").to_numpy()[text[chosen]]
+            yield batch({"place": longs(place), "at": pa.array(at[chosen].astype(np.int32)), "anchor": longs(window_hashes(hashes, chosen, size, 1))})
 
     return run
 
 
-def _anchors(length: int) -> Callable:
-    def rows(b: pa.RecordBatch) -> Iterator[tuple]:
-        for place, text in zip(b.column("place").to_pylist(), b.column("text").to_pylist()):
-            hashes = known.of(text)
-            at = anchor_places(len(hashes), length)
-            yield place, at.astype(np.int32), window_hashes(hashes, at, length - PERIOD + 1, 1)
-
-    known = _WordHashes()
-    return _batched(rows, ["place", "at", "anchor"])
-
-
 def _windows(length: int) -> Callable:
     """The windows around a text's repeated anchors: two hashes each, and whether the text has it before."""
-    def rows(b: pa.RecordBatch) -> Iterator[tuple]:
-        for place, text, anchors in zip(b.column("place").to_pylist(), b.column("text").to_pylist(), b.column("anchors")):
-            hashes = known.of(text)
-            around = np.zeros(len(hashes) - length + 1, bool)
-            found = anchors.values.to_numpy().astype(np.int64)
-            for back in range(PERIOD):
-                around[np.clip(found - back, 0, len(around) - 1)[(found >= back) & (found - back < len(around))]] = True
-            at = np.flatnonzero(around)
-            one, two = (window_hashes(hashes, at, length, seed) for seed in (2, 3))
-            first = np.unique(np.stack([one, two], axis=1), axis=0, return_index=True)[1] if len(at) else at
-            again = np.ones(len(at), bool)
-            again[first] = False
-            yield place, at.astype(np.int32), one, two, again
-
-    known = _WordHashes()
-    return _batched(rows, ["place", "at", "one", "two", "again"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in _slices(batches):
+            hashes, sizes = word_hashes(b.column("text"))
+            begin = np.cumsum(sizes) - sizes
+            anchors = b.column("anchors")
+            text = np.repeat(np.arange(len(b)), anchors.value_lengths().to_numpy())
+            at = anchors.flatten().to_numpy().astype(np.int64)
+            # An anchor lies in the windows that start up to PERIOD - 1 words before it.
+            edges = np.zeros(len(hashes) + 1, np.int64)
+            np.add.at(edges, begin[text] + np.maximum(at - PERIOD + 1, 0), 1)
+            np.add.at(edges, begin[text] + np.minimum(at, sizes[text] - length) + 1, -1)
+            around = np.flatnonzero(np.cumsum(edges))
+            one, two = (window_hashes(hashes, around, length, seed) for seed in (2, 3))
+            text = np.searchsorted(begin, around, "right") - 1
+            by = np.lexsort((around, one, text))
+            again = np.zeros(len(by), bool)
+            again[by[1:]] = (one[by][1:] == one[by][:-1]) & (two[by][1:] == two[by][:-1]) & (text[by][1:] == text[by][:-1])
+            at = (around - begin[text]).astype(np.int32)
+            yield batch({"place": longs(b.column("place").to_numpy()[text]), "at": pa.array(at), "one": longs(one), "two": longs(two), "again": pa.array(again)})
+
+    return run
 
 
 def seen_before(texts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -130,15 +154,16 @@ def seen_before(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     anchors = texts.mapInArrow(_anchors(length), "place long, at int, anchor long")
     repeated = written_table(anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"), "repeated-anchors")
     total = repeated.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
-    found = join_counted(anchors, repeated, "anchor", "times", total).groupBy("place").agg(F.collect_list("at").alias("anchors"))
+    found = join_counted(anchors, repeated, ["anchor"], "times", total).groupBy("place").agg(F.collect_list("at").alias("anchors"))
     windows = written_table(texts.join(found, "place").mapInArrow(_windows(length), "place long, at int, one long, two long, again boolean"), "windows")
 
     # Within a text the first of equal windows stands for them, so the rest is a matter of whole texts.
-    firsts = windows.where("not again").select("place", "at", F.struct("one", "two").alias("window"))
-    earliest = windows.where("not again").groupBy("one", "two").agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1")
-    earliest = written_table(earliest.select(F.struct("one", "two").alias("window"), "first", "times"), "repeated-windows")
+    window = ["one", "two"]
+    firsts = windows.where("not again").select("place", "at", *window)
+    earliest = firsts.groupBy(*window).agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1")
+    earliest = written_table(earliest, "repeated-windows")
     total = earliest.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
-    later = join_counted(firsts, earliest, "window", "times", total).where("place > first").select("place", "at")
+    later = join_counted(firsts, earliest, window, "times", total).where("place > first").select("place", "at")
     return later.unionByName(windows.where("again").select("place", "at")).groupBy("place").agg(F.collect_list("at").alias("starts"))
 
 

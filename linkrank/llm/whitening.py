@@ -104,7 +104,7 @@ def whiten(vectors: DataFrame, components: int = 32, by_count: bool = True, vect
             yield batch({key: b.column(key), "times": b.column("times"), "deviation": squares, "whitened": lists})
 
     white = distinct.select(key, "vector", "times").mapInArrow(run, f"{key} binary, times long, deviation decimal(38,0), whitened array<double>")
-    joined = join_counted(rows.drop(*added), white, key, "times", rows_in).drop(key)
+    joined = join_counted(rows.drop(*added), white, [key], "times", rows_in).drop(key)
     fitted = {"n": F.lit(n).cast("long"), "explained": F.lit([float(e) for e in explained]).cast("array<double>"), "identity_error": F.lit(error)}
     return joined.withColumns(fitted).select(*[c for c in vectors.columns if c not in added], *added)
 
