@@ -7,6 +7,7 @@ to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark import StorageLevel
@@ -86,3 +87,13 @@ def written_table(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of tables that are written and no longer referenced.
+
+    Spark deletes them when its driver collects garbage, which a short job may
+    never do by itself; jobs of several large steps would keep the files of all.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
