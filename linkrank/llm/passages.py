@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from linkrank.llm.joins import join_counted
 from linkrank.llm.text import batch, document_texts, free_name, longs
-from linkrank.session import written_table
+from linkrank.session import free_shuffles, written_table
 
 LENGTH = 20
 #: Every difference modulo PERIOD is one between two of these places.
@@ -153,15 +153,18 @@ def seen_before(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         raise ValueError(f"passages must be at least {PERIOD} words long")
     anchors = texts.mapInArrow(_anchors(length), "place long, at int, anchor long")
     repeated = written_table(anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"), "repeated-anchors")
+    free_shuffles(texts.sparkSession)
     total = repeated.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
     found = join_counted(anchors, repeated, ["anchor"], "times", total).groupBy("place").agg(F.collect_list("at").alias("anchors"))
     windows = written_table(texts.join(found, "place").mapInArrow(_windows(length), "place long, at int, one long, two long, again boolean"), "windows")
+    free_shuffles(texts.sparkSession)
 
     # Within a text the first of equal windows stands for them, so the rest is a matter of whole texts.
     window = ["one", "two"]
     firsts = windows.where("not again").select("place", "at", *window)
     earliest = firsts.groupBy(*window).agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1")
     earliest = written_table(earliest, "repeated-windows")
+    free_shuffles(texts.sparkSession)
     total = earliest.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
     later = join_counted(firsts, earliest, window, "times", total).where("place > first").select("place", "at")
     return later.unionByName(windows.where("again").select("place", "at")).groupBy("place").agg(F.collect_list("at").alias("starts"))
