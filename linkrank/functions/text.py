@@ -12,9 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Patterns of the page-per-line dump format: the first title element, the
-# first text element (the page body) and every [[link]] of the body.
-TITLE_PATTERN = r"<title.*?>(.*?)</title>"
-BODY_PATTERN = r"<text.*?>(.*?)</text>"
+# first text element (the page body) and every [[link]] of the body.  An
+# opening tag ends at its first '>' for good: without that, a cut-off element
+# would be searched again from every '>' in it.
+TITLE_PATTERN = r"<title(?>.*?>)(.*?)</title>"
+BODY_PATTERN = r"<text(?>.*?>)(.*?)</text>"
 LINK_PATTERN = r"\[\[(.*?)\]\]"
 
 # Closing tags; their lengths cut an element's content out of its match.
@@ -78,8 +80,19 @@ def body_of(match: Column) -> Column:
 
 
 def links_of(body: Column | str) -> Column:
-    """Every [[link]] of a body, verbatim and in order, repeats kept."""
-    return F.regexp_extract_all(_col(body), F.lit(LINK_PATTERN), 1)
+    """Every [[link]] of a body, verbatim and in order, repeats kept.
+
+    What follows the last ``]]`` holds no link; left in, it would be searched
+    again from every unclosed ``[[`` in it.
+    """
+    text = _col(body)
+    closed = text.substr(F.lit(1), F.length(text) - F.length(F.substring_index(text, "]]", -1)))
+    return F.regexp_extract_all(closed, F.lit(LINK_PATTERN), 1)
+
+
+def linked_title(link: Column) -> Column:
+    """The page that a link names: its text up to the first ``|``, then up to the first ``#``."""
+    return F.substring_index(F.substring_index(link, "|", 1), "#", 1)
 
 
 def drop_trailing_empty(arr: Column) -> Column:

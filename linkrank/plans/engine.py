@@ -206,6 +206,16 @@ def first_ranks(g: RankGraph, scale_by_inv_n: bool, compat: bool) -> DataFrame:
     return _with_send(g.nodes.select(*g.keys, "title", *cols, "inv_n", "steps"), g.n_variants, compat)
 
 
+def given_ranks(g: RankGraph, before: DataFrame | None) -> DataFrame:
+    """Ranks to start from: those of ``before`` (``title, rank, n_pages``) scaled to this graph's N, and 1/N for other titles."""
+    start = F.col("inv_n")
+    nodes = g.nodes.select("title", "inv_n", "steps")
+    if before is not None:
+        nodes = nodes.join(before.select("title", (F.col("rank") * F.col("n_pages")).alias("_level")), "title", "left")
+        start = F.coalesce(F.col("_level"), F.lit(1.0)) * F.col("inv_n")
+    return _with_send(nodes.select("title", start.alias("rank_0"), "inv_n", "steps"), 1, False)
+
+
 def _with_send(ranks: DataFrame, n: int, compat: bool) -> DataFrame:
     # The rank a title sends in the next step.  In compat mode a rank of
     # exactly 1.0 is read as the unranked placeholder and replaced by 1/N.

@@ -1,8 +1,10 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.functions.text import resplit_links, split_link_text
-from linkrank.operators.extract import build_link_graph, classify_lines, count_pages, extract_pages, quarantine_malformed_lines
+from linkrank.functions.text import BODY_PATTERN, TITLE_PATTERN, resplit_links, split_link_text
+from linkrank.operators.extract import build_link_graph, classify_lines, count_pages, extract_pages, parse_dump, quarantine_malformed_lines
 from tests.graphs import lines
 
 # (line, expected (title, links) or None for a malformed line)
@@ -53,7 +55,7 @@ def test_fail_mode_raises(spark):
 def test_one_regex_pass_per_element(spark):
     df = lines(spark, ["<title>A</title><text>[[B]]</text>"])
     plan = build_link_graph(extract_pages(df))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("<title.*?>") == 1 and plan.count("<text.*?>") == 1
+    assert plan.count(TITLE_PATTERN) == 1 and plan.count(BODY_PATTERN) == 1
 
 
 @pytest.mark.parametrize(
@@ -85,3 +87,17 @@ def test_classify_keeps_other_columns(spark):
     df = spark.createDataFrame([(1, "f.xml", "<title>A</title><text></text>")], "line_id long, dump_file string, value string")
     row = classify_lines(df).first()
     assert (row.line_id, row.dump_file, row.title, row.body, row.reason) == (1, "f.xml", "A", "", None)
+
+
+def test_broken_lines_take_linear_time(spark):
+    """Cut-off elements and unclosed links of about a megabyte (made up) parse in well under the hours of repeated searches."""
+    cut_off = "<title>A</title><text x>" + "b</b> word " * 100_000
+    untitled = "<title" + "> word " * 150_000 + "<text>b</text>"
+    unclosed = "<title>B</title><text>[[x]] " + "[[open " * 100_000 + "</text>"
+    late = "<title>C</title><text>" + "[[open " * 100_000 + "]] [[y]]</text>"
+    rows = lines(spark, [cut_off, untitled, unclosed, late])
+    start = time.monotonic()
+    links = {r.title: r.links for r in parse_dump(rows).collect()}
+    reasons = [r.reason for r in quarantine_malformed_lines(rows).orderBy("line_id").collect()]
+    assert time.monotonic() - start < 20
+    assert links["B"] == ["x"] and len(links["C"]) == 2 and links["C"][1] == "y" and reasons == ["no_body", "no_title"]
