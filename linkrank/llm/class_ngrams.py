@@ -3,11 +3,11 @@
 Words are put into classes by exchange clustering: each moves to the class
 that makes the observed class bigrams likeliest.  A text's probability is the
 product of its class transitions and of each word's share in its class, both
-smoothed.  A first clustering of the most frequent words, and of groups of
-endings for the rest, gives every word a class to start from.  Then all words
-of the training texts move one by one, in tasks, by the classes of their
-neighbours.  Words that the training did not see take the class that is most
-common among rare words of the same ending.
+smoothed.  The word before counts by a coarser class: that of its unit, which
+is the word itself if it is among the most frequent ones, else its ending.
+Units are clustered first, one by one.  Then every word of the training texts
+moves, in tasks, to the class that suits the classes before it.  Words that the
+training did not see take the class of most words with the same ending.
 """
 
 from __future__ import annotations
@@ -24,14 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.text import batch, document_texts, longs, lower_words, text_rows
-from linkrank.session import written_table
+from linkrank.session import free_shuffles, written_table
 
 END = b""  # the token after a text's last word; no word is empty
 CLASSES = 32
 #: Most frequent words, and groups of endings for the rest, that the first clustering starts from.
 OWN, ENDINGS = 400, 400
-#: Moves of all words, at most; they end earlier when the likelihood gains less than this share.
-PASSES, LEAST_GAIN = 3, 0.01
+#: Words stop moving when that makes the texts likelier by less than this share.
+LEAST_GAIN = 1e-4
 #: Words whose counts go to every task, at most; the counts of the others are joined.
 SENT = 200_000
 SMOOTHING = 0.5
@@ -76,8 +76,8 @@ class Units:
 
     size = 1 + OWN + ENDINGS
 
-    def __init__(self, counts: dict[bytes, int]):
-        self.words = list(counts)
+    def __init__(self, counts: dict[bytes, int], sent: int):
+        self.words, self.sent = list(counts), sent
         self.logs = np.log10(np.array([*counts.values(), 0], float) + 1)
         own = {END: 0} | {w: i + 1 for i, w in enumerate([w for w in self.words if w != END][:OWN])}
         self.units = np.array([own[w] if w in own else ending(w) for w in self.words] + [0], np.int64)
@@ -86,14 +86,14 @@ class Units:
         return _places(tuple(self.words))
 
     def of(self, tokens: list[bytes], places: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's unit and its place among the frequent words, -1 for others."""
+        """Each token's unit and its place among the first ``sent`` frequent words, -1 for others."""
         at = np.fromiter((places.get(t, -1) for t in tokens), np.int64, len(tokens))
         units = self.units[at]
         others = np.flatnonzero(at < 0)
         units[others] = [ending(tokens[i]) for i in others.tolist()]
+        at[at >= self.sent] = -1
         return units, at
 
-
     def ids(self, tokens: list[bytes], at: np.ndarray) -> np.ndarray:
         """A number for each token: its place among the frequent words, or a negative 63-bit hash."""
         out = at.copy()
@@ -168,13 +168,19 @@ def exchange_clusters(bigrams: np.ndarray, classes: int = CLASSES, passes: int =
     return of
 
 
-def word_pairs(docs: DataFrame, units: Units, classes: np.ndarray) -> DataFrame:
-    """Words ``a`` followed by ``b`` (numbers as by ``Units.ids``), their first classes, and how often; pairs may repeat."""
+def contexts(docs: DataFrame, units: Units, before: np.ndarray) -> DataFrame:
+    """Every word of all texts: its number (``Units.ids``), its unit, and ``near``: how often each class stands before it.
+
+    ``before`` holds the units' classes.  A word has at most CLASSES counts,
+    added up in tasks before they are shuffled.
+    """
     def summed(parts: list[np.ndarray]) -> pa.RecordBatch:
-        a, b, ca, cb = np.concatenate(parts, axis=1)
-        mixed = a.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + b.view(np.uint64)
-        _, first, n = np.unique(mixed, return_index=True, return_counts=True)
-        return batch({"a": longs(a[first]), "b": longs(b[first]), "ca": pa.array(ca[first].astype(np.int32)), "cb": pa.array(cb[first].astype(np.int32)), "n": longs(n)})
+        word, unit, at = np.concatenate(parts, axis=1)
+        by = np.lexsort((at, word))
+        word, unit, at = word[by], unit[by], at[by]
+        first = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (at[1:] != at[:-1])]))
+        n = np.diff([*first, len(word)])
+        return batch({"word": longs(word[first]), "unit": pa.array(unit[first].astype(np.int32)), "at": pa.array(at[first].astype(np.int32)), "n": longs(n)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, waiting, size = units.lookup(), [], 0
@@ -182,52 +188,41 @@ def word_pairs(docs: DataFrame, units: Units, classes: np.ndarray) -> DataFrame:
             for text in b.column("text"):
                 tokens = [END, *lower_words(text.as_py()), END]
                 found, at = units.of(tokens, places)
-                ids, own = units.ids(tokens, at), classes[found]
-                waiting.append(np.stack([ids[:-1], ids[1:], own[:-1], own[1:]]))
-                size += len(ids)
-                if size > 1_000_000:
+                waiting.append(np.stack([units.ids(tokens, at)[1:], found[1:], before[found[:-1]]]))
+                size += len(tokens)
+                if size > 3_000_000:
                     yield summed(waiting)
                     waiting, size = [], 0
         if waiting:
             yield summed(waiting)
 
-    return docs.select("text").mapInArrow(run, "a long, b long, ca int, cb int, n long")
-
-
-def with_classes(pairs: DataFrame, known: DataFrame, side: str) -> DataFrame:
-    """``pairs`` with the class of word ``side`` from ``known``; words not in there keep theirs.
-
-    Frequent words are few and sent to all tasks; only rows with rare words are shuffled.
-    """
-    new = known.select(F.col("word").alias("w"), F.col("class").alias("new"))
-    frequent = pairs.where(F.col(side) >= 0).join(F.broadcast(new.where("w >= 0")), F.col(side) == F.col("w"), "left")
-    rare = pairs.where(F.col(side) < 0).join(new.where("w < 0"), F.col(side) == F.col("w"), "left")
-    return frequent.unionByName(rare).withColumn(f"c{side}", F.coalesce("new", f"c{side}")).drop("w", "new")
-
-
-def contexts(pairs: DataFrame) -> DataFrame:
-    """Every ``word`` with its ``class`` and ``near``: how often each class stands before (``at`` from 0) and after it (from CLASSES)."""
-    row = lambda word, own, at: F.struct(F.col(word).alias("word"), F.col(own).alias("class"), at.alias("at"), F.col("n"))
-    both = pairs.select(F.inline(F.array(row("a", "ca", F.col("cb") + CLASSES), row("b", "cb", F.col("ca") + 0))))
-    counts = both.groupBy("word", "class", "at").agg(F.sum("n").alias("n"))
-    return counts.groupBy("word", "class").agg(F.collect_list(F.struct("at", "n")).alias("near"))
+    rows = docs.select("text").mapInArrow(run, "word long, unit int, at int, n long").repartition("word")
+    counts = rows.groupBy("word", "unit", "at").agg(F.sum("n").alias("n"))
+    return counts.groupBy("word", "unit").agg(F.collect_list(F.struct("at", "n")).alias("near"))
 
 
 def _near(b: pa.RecordBatch) -> np.ndarray:
     lists = b.column("near")
-    out = np.zeros((len(b), 2 * CLASSES))
+    out = np.zeros((len(b), CLASSES))
     rows = np.repeat(np.arange(len(b)), lists.value_lengths().to_numpy())
     cells = lists.flatten()
     out[rows, cells.field("at").to_numpy()] = cells.field("n").to_numpy()
     return out
 
 
-def class_bigrams(words: DataFrame) -> np.ndarray:
-    """How often each class follows another, from ``contexts``."""
+def _best(near: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """The class in which what stands before a word is likeliest, for every row of counts."""
+    smooth = follows + SMOOTHING
+    return np.argmax(near @ np.log(smooth / smooth.sum(axis=0)), axis=1)
+
+
+def class_counts(words: DataFrame, follows: np.ndarray) -> np.ndarray:
+    """How often each class follows another, with all words in their best class by ``follows``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((CLASSES, CLASSES))
         for b in batches:
-            np.add.at(total, b.column("class").to_numpy(), _near(b)[:, CLASSES:])
+            near = _near(b)
+            np.add.at(total.T, _best(near, follows), near)
         yield batch({"pair": longs(np.arange(CLASSES**2)), "n": longs(total.ravel())})
 
     out = np.zeros(CLASSES**2)
@@ -236,37 +231,24 @@ def class_bigrams(words: DataFrame) -> np.ndarray:
     return out.reshape(CLASSES, CLASSES)
 
 
-def moved_words(words: DataFrame, follows: np.ndarray) -> DataFrame:
-    """``word`` and the ``class`` in which its neighbours are likeliest."""
-    smooth = follows + SMOOTHING
-    before, after = np.log(smooth / smooth.sum(axis=0)), np.log(smooth / smooth.sum(axis=1, keepdims=True)).T
-    gains = np.concatenate([before, after])
+def exchange_words(words: DataFrame, follows: np.ndarray) -> np.ndarray:
+    """Moves all words between classes until the texts become hardly likelier.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            yield batch({"word": b.column("word"), "class": pa.array(np.argmax(_near(b) @ gains, axis=1).astype(np.int32))})
-
-    return words.mapInArrow(run, "word long, class int")
-
-
-def cluster_words(pairs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """The class of every word of ``pairs``, and how often each class follows another."""
-    def information(n: np.ndarray) -> float:
+    ``words`` is the table of ``contexts``, ``follows`` how often each class
+    (column) follows another (row) to start with; returns the counts that the
+    last move went by.  A word's class is the best one by these counts, so that
+    nothing but them is kept from one move to the next.
+    """
+    def likelihood(n: np.ndarray) -> float:
         weight = lambda x: float((x * np.log(np.maximum(x, 1))).sum())
-        return weight(n) - weight(n.sum(axis=0)) - weight(n.sum(axis=1)) + weight(n.sum())
-
-    words = written_table(contexts(pairs), "contexts")
-    follows = class_bigrams(words)
-    for _ in range(PASSES):
-        moved = written_table(moved_words(words, follows), "classes")
-        after = written_table(contexts(with_classes(with_classes(pairs, moved, "a"), moved, "b")), "contexts")
-        new, old = class_bigrams(after), follows
-        if information(new) <= information(old):
-            break
-        words, follows = after, new
-        if information(new) < (1 + LEAST_GAIN) * information(old):
-            break
-    return words.select("word", "class"), follows
+        return weight(n) - weight(n.sum(axis=0)) - weight(n.sum(axis=1))
+
+    while True:
+        after = class_counts(words, follows)
+        gain = likelihood(after) - likelihood(follows)
+        if gain <= LEAST_GAIN * abs(likelihood(after)):
+            return follows
+        follows = after
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -281,69 +263,68 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = written_table(word_counts(training), "word-counts")
     train_tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    units = Units(frequent_words(counts, SENT))
-    first = exchange_clusters(unit_bigrams(training, units))
-    clustered, follows = cluster_words(written_table(word_pairs(training, units, first), "word-pairs"))
-    moves = np.log10((follows + SMOOTHING) / (follows.sum(axis=1, keepdims=True) + SMOOTHING * CLASSES))
-
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = units.lookup()
+    units = Units(frequent_words(counts, max(SENT, OWN + 1)), SENT)
+    bigrams = unit_bigrams(training, units)
+    before = exchange_clusters(bigrams)
+    onto = np.eye(CLASSES)[before]
+    words = written_table(contexts(training, units, before), "contexts")
+    free_shuffles(docs.sparkSession)
+    start = exchange_words(words, onto.T @ bigrams @ onto)
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            tokens = b.column("word").to_pylist()
-            found, at = units.of(tokens, places)
-            yield batch({"word": longs(units.ids(tokens, at)), "times": b.column("n"), "group": longs([ending(t) for t in tokens])})
+            near = _near(b)
+            yield batch({"word": b.column("word"), "unit": b.column("unit"), "times": longs(near.sum(axis=1)), "class": pa.array(_best(near, start).astype(np.int32))})
 
-    known = written_table(counts.mapInArrow(numbered, "word long, times long, group long").join(clustered, "word"), "known-words")
+    known = written_table(words.mapInArrow(placed, "word long, unit int, times long, class int"), "known-words")
+    follows = class_counts(words, start)
+    moves = np.log10((follows + SMOOTHING) / (follows.sum(axis=1, keepdims=True) + SMOOTHING * CLASSES))
     sizes = np.ones(CLASSES)
     for row in known.groupBy("class").agg(F.sum(F.col("times") + 1).alias("n")).collect():
         sizes[row["class"]] += row["n"]
-    shares = np.log10(sizes)
-    # Classes of the frequent words, then of the groups of endings.
-    own = np.zeros(len(units.words), np.int64)
+    figures = moves - np.log10(sizes)
+    own = np.zeros(len(units.words) + 1, np.int64)
     frequent = known.where("word >= 0").select("word", "class").toPandas()
     own[frequent["word"].to_numpy()] = frequent["class"].to_numpy()
-    groups = first.copy()
-    for row in known.where("word < 0").groupBy("group", "class").count().groupBy("group").agg(F.max_by("class", F.struct("count", "class")).alias("class")).collect():
-        groups[row["group"]] = row["class"]
+    # A word that the training did not see takes the class that most words with its ending have.
+    unseen = before.copy()
+    for row in known.where(F.col("unit") > OWN).groupBy("unit", "class").count().groupBy("unit").agg(F.max_by("class", F.struct("count", "class")).alias("class")).collect():
+        unseen[row["unit"]] = row["class"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = units.lookup()
         for b in batches:
             for part in (b.slice(i, 500) for i in range(0, len(b), 500)):
-                sums, rows, pairs = [], [], []
+                sums, rows, rare = [], [], []
                 for i, text in enumerate(part.column("text")):
                     tokens = [END, *lower_words(text.as_py()), END]
                     found, at = units.of(tokens, places)
-                    seen, ids = at >= 0, units.ids(tokens, at)
-                    classes = groups[found]
-                    classes[seen] = own[at[seen]]
-                    sent = seen[:-1] & seen[1:]
-                    score = moves[classes[:-1][sent], classes[1:][sent]].sum() - shares[classes[1:][sent]].sum()
-                    sums.append((len(tokens) - 1, int(seen[1:].sum()), float(units.logs[at[1:][seen[1:]]].sum()), float(score)))
-                    # What involves a rare word waits for the word's class.
-                    rows.append(np.full(int((~sent).sum()), i))
-                    pairs.append(np.stack([ids[:-1], ids[1:], classes[:-1], classes[1:]])[:, ~sent])
-                a, b2, ca, cb = np.concatenate(pairs, axis=1)
-                ns, seen_ns, logs, scores = zip(*sums)
-                at, none = np.concatenate([np.arange(len(sums)), *rows]), len(a)
+                    history, here = before[found[:-1]], at[1:]
+                    sent = here >= 0
+                    sums.append((len(here), int(sent.sum()), float(units.logs[here[sent]].sum()), float(figures[history[sent], own[here[sent]]].sum())))
+                    # Counts and classes of all other words are joined.
+                    if not sent.all():
+                        late = np.flatnonzero(~sent)
+                        rows.append(np.full(len(late), i))
+                        ids = units.ids([tokens[j + 1] for j in late.tolist()], np.full(len(late), -1))
+                        rare.append(np.stack([ids, history[late] * CLASSES, unseen[found[late + 1]]]))
+                ids, history, group = np.concatenate(rare, axis=1) if rare else np.empty((3, 0), np.int64)
+                ns, seen, logs, scores = zip(*sums)
+                at, none = np.concatenate([np.arange(len(sums)), *rows]).astype(np.int64), len(ids)
                 fill = lambda values, kind: pa.array([*values, *[0] * none], kind)
                 late = lambda values, kind: pa.concat_arrays([pa.nulls(len(sums), kind), pa.array(values).cast(kind)])
                 yield batch({
-                    "doc_id": part.column("doc_id").take(longs(at)), "tokens": fill(ns, pa.int64()), "known": fill(seen_ns, pa.int64()), "logs": fill(logs, pa.float64()), "moves": fill(scores, pa.float64()),
-                    "a": late(a, pa.int64()), "b": late(b2, pa.int64()), "ca": late(ca, pa.int32()), "cb": late(cb, pa.int32()),
+                    "doc_id": part.column("doc_id").take(longs(at)), "tokens": fill(ns, pa.int64()), "known": fill(seen, pa.int64()), "logs": fill(logs, pa.float64()), "moves": fill(scores, pa.float64()),
+                    "word": late(ids, pa.int64()), "history": late(history, pa.int32()), "unseen": late(group, pa.int32()),
                 })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = written_table(docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, tokens long, known long, logs double, moves double, a long, b long, ca int, cb int"), "scored")
-    whole = parts.where("a is null").select("doc_id", "tokens", "known", "logs", "moves")
-    late = with_classes(parts.where("a is not null").select("doc_id", "a", "b", "ca", "cb"), known.where("word < 0"), "a")
-    rare = known.where("word < 0").select(F.col("word").alias("b"), "times", F.col("class").alias("new"))
-    late = late.where("b >= 0").withColumns({"times": F.lit(None).cast("long"), "new": F.lit(None).cast("int")}).unionByName(late.where("b < 0").join(rare, "b", "left"))
-    cb = F.coalesce("new", "cb")
-    figure = lambda values, at: F.element_at(F.array(*(F.lit(float(v)) for v in values)), at + 1)
+    parts = written_table(docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, tokens long, known long, logs double, moves double, word long, history int, unseen int"), "scored")
+    whole = parts.where("word is null").select("doc_id", "tokens", "known", "logs", "moves")
+    late = parts.where("word is not null").join(known.where("word < 0").select("word", "times", "class"), "word", "left")
+    figure = F.element_at(F.lit(figures.ravel().tolist()), F.col("history") + F.coalesce("class", "unseen") + 1)
     late = late.select(
-        "doc_id", F.lit(0).cast("long").alias("tokens"), F.col("times").isNotNull().cast("long").alias("known"), F.coalesce(F.log10(F.col("times") + 1), F.lit(0.0)).alias("logs"),
-        figure((moves - shares).ravel(), F.col("ca") * CLASSES + cb).alias("moves"),
+        "doc_id", F.lit(0).cast("long").alias("tokens"), F.col("times").isNotNull().cast("long").alias("known"), F.coalesce(F.log10(F.col("times") + 1), F.lit(0.0)).alias("logs"), figure.alias("moves")
     )
     sums = whole.unionByName(late).groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "logs", "moves")))
     return sums.select(
