@@ -17,11 +17,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkrank.llm.joins import join_counted
+from linkrank.llm.joins import FREQUENT, join_counted
 from linkrank.llm.text import batch, document_texts, free_name, longs
 from linkrank.session import free_shuffles, written_table
 
@@ -118,26 +118,36 @@ def _anchors(length: int) -> Callable:
 
 
 def _windows(length: int) -> Callable:
-    """The windows around a text's repeated anchors: two hashes each, and whether the text has it before."""
+    """The windows around a text's repeated anchors: two hashes each, and whether the text has it before.
+
+    ``part`` deals windows with a frequent anchor out by their text; it is 0 for all others.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _slices(batches):
             hashes, sizes = word_hashes(b.column("text"))
             begin = np.cumsum(sizes) - sizes
             anchors = b.column("anchors")
             text = np.repeat(np.arange(len(b)), anchors.value_lengths().to_numpy())
-            at = anchors.flatten().to_numpy().astype(np.int64)
+            at = anchors.flatten().field("at").to_numpy().astype(np.int64)
             # An anchor lies in the windows that start up to PERIOD - 1 words before it.
-            edges = np.zeros(len(hashes) + 1, np.int64)
-            np.add.at(edges, begin[text] + np.maximum(at - PERIOD + 1, 0), 1)
-            np.add.at(edges, begin[text] + np.minimum(at, sizes[text] - length) + 1, -1)
-            around = np.flatnonzero(np.cumsum(edges))
+            first, last = begin[text] + np.maximum(at - PERIOD + 1, 0), begin[text] + np.minimum(at, sizes[text] - length) + 1
+
+            def covered(rows: np.ndarray) -> np.ndarray:
+                edges = np.zeros(len(hashes) + 1, np.int64)
+                np.add.at(edges, first[rows], 1)
+                np.add.at(edges, last[rows], -1)
+                return np.cumsum(edges) > 0
+
+            around = np.flatnonzero(covered(np.ones(len(at), bool)))
+            often = covered(anchors.flatten().field("often").to_numpy(zero_copy_only=False))[around]
             one, two = (window_hashes(hashes, around, length, seed) for seed in (2, 3))
             text = np.searchsorted(begin, around, "right") - 1
             by = np.lexsort((around, one, text))
             again = np.zeros(len(by), bool)
             again[by[1:]] = (one[by][1:] == one[by][:-1]) & (two[by][1:] == two[by][:-1]) & (text[by][1:] == text[by][:-1])
-            at = (around - begin[text]).astype(np.int32)
-            yield batch({"place": longs(b.column("place").to_numpy()[text]), "at": pa.array(at), "one": longs(one), "two": longs(two), "again": pa.array(again)})
+            at, place = (around - begin[text]).astype(np.int32), b.column("place").to_numpy()[text]
+            part = np.where(often, place % FREQUENT + 1, 0).astype(np.int32)
+            yield batch({"place": longs(place), "at": pa.array(at), "one": longs(one), "two": longs(two), "again": pa.array(again), "part": pa.array(part)})
 
     return run
 
@@ -151,23 +161,26 @@ def seen_before(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     if length < PERIOD:
         raise ValueError(f"passages must be at least {PERIOD} words long")
+    spark = texts.sparkSession
     anchors = texts.mapInArrow(_anchors(length), "place long, at int, anchor long")
     repeated = written_table(anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"), "repeated-anchors")
-    free_shuffles(texts.sparkSession)
+    free_shuffles(spark)
     total = repeated.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
-    found = join_counted(anchors, repeated, ["anchor"], "times", total).groupBy("place").agg(F.collect_list("at").alias("anchors"))
-    windows = written_table(texts.join(found, "place").mapInArrow(_windows(length), "place long, at int, one long, two long, again boolean"), "windows")
-    free_shuffles(texts.sparkSession)
-
-    # Within a text the first of equal windows stands for them, so the rest is a matter of whole texts.
-    window = ["one", "two"]
-    firsts = windows.where("not again").select("place", "at", *window)
-    earliest = firsts.groupBy(*window).agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1")
-    earliest = written_table(earliest, "repeated-windows")
-    free_shuffles(texts.sparkSession)
-    total = earliest.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
-    later = join_counted(firsts, earliest, window, "times", total).where("place > first").select("place", "at")
-    return later.unionByName(windows.where("again").select("place", "at")).groupBy("place").agg(F.collect_list("at").alias("starts"))
+    keys = repeated.withColumn("often", F.col("times") * FREQUENT > total)
+    found = join_counted(anchors, keys, ["anchor"], "times", total).groupBy("place").agg(F.collect_list(F.struct("at", "often")).alias("anchors"))
+    found = written_table(found, "anchored-texts")
+    free_shuffles(spark)
+
+    windows = texts.join(found, "place").mapInArrow(_windows(length), "place long, at int, one long, two long, again boolean, part int")
+    first = F.min("place").over(Window.partitionBy("one", "two", "part"))
+    later = F.col("again") | (F.col("place") > first)
+    # A frequent window is met in parts; the first of each part still has to be compared with those of the others.
+    window = F.when(~F.col("later"), F.struct("one", "two")).alias("window")
+    marked = written_table(windows.withColumn("later", later).where("later or part > 0").select("place", "at", window), "later-windows")
+    free_shuffles(spark)
+    firsts = marked.where("window is not null").withColumn("first", F.min("place").over(Window.partitionBy("window")))
+    starts = marked.where("window is null").unionByName(firsts.where("place > first").drop("first"))
+    return starts.groupBy("place").agg(F.collect_list("at").alias("starts"))
 
 
 def _without(length: int, starts: str, names: list[str]) -> Callable:

@@ -99,3 +99,11 @@ def test_join_deals_out_frequent_keys(spark, monkeypatch):
     out = joins.join_counted(rows, counted, ["k"], "n", 900)
     assert sorted((r.i, r.k, r.v) for r in out.collect()) == [(i, k, 2 * k) for i, k in enumerate(keys) if k < 400]
     assert np.array_equal(sorted(out.columns), ["i", "k", "v"])
+
+
+def test_frequent_passages_keep_only_their_first_occurrence(spark):
+    # Few anchors occur at all here, so that each of them counts as frequent.
+    passage = " ".join(f"p{i}" for i in range(25))
+    rows = [(i, f"a{i} b{i} {passage} c{i}") for i in range(-40, 60)]
+    docs = spark.createDataFrame(rows[::-1], "doc_id long, text string").repartition(5)
+    assert found(docs) == expected(rows, 20)
