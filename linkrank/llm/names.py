@@ -1,4 +1,4 @@
-"""Given names that people are recognised by in running text, by gender.
+"""Names that people are recognised by in running text; given names by gender.
 
 Names that are mostly other words at the start of a sentence (Will, May,
 April, June) are left out; such people are found by a form of address.
@@ -56,3 +56,21 @@ KNOWN = {
     """,
     "n": "Alex Andi Ariel Avery Casey Charlie Dana Jamie Jessie Jordan Kai Kim Kit Mika Morgan Noa Pat Quinn Riley Robin Rowan Sam Sasha Sidney Taylor Toni Саша Женя Валя",
 }
+
+#: Frequent family names that are hardly ever another word; they stand before or after given names.
+FAMILIES = """
+    Agarwal Ahmed Banerjee Chatterjee Chaudhary Chowdhury Das Desai Gupta Iyer Jain Joshi Khan Kumar Mehta Mishra Mukherjee Nair Patel Rao Reddy Shah Sharma Singh Verma
+    Bui Dang Duong Hoang Huynh Ngo Nguyen Pham Phan Tran Truong Nguyễn Phạm Trần Chen Huang Liu Wang Xu Yang Zhang Zhao Zhou Choi Jeong
+    Fujita Ito Kobayashi Nakamura Sato Suzuki Takahashi Tanaka Watanabe Yamamoto
+    Abdullah Adeyemi Hussain Hussein Okafor Mensah Yilmaz Yılmaz Demir Kaya
+    Fernandez Fernández Garcia García Gonzalez González Hernandez Hernández Lopez López Martinez Martínez Perez Pérez Rodriguez Rodríguez Sanchez Sánchez
+"""
+#: Capitalised words that are no given name where a family name follows.
+NOT_GIVEN = """
+    A An And As At Both But By Der Die Das For From If In It Its Later Many Meet Near New No Now Of Old On Or Our Since So That The Their Then These They This Those To Was We When While With El La Le Les
+"""
+#: Capitalised words that make a place or thing of the given name before them.
+NOT_FAMILIES = """
+    Airport Avenue Bay Beach Bridge Castle Church City College County Court Creek Day District Falls Foundation Garden Gardens Hall Harbor Hospital Hotel House Island Islands Lake Library Museum
+    Park Period Prize River Road School Square State Station Stadium Street Theatre Theater Tower Town University Valley Village
+"""

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from linkrank.llm import byte_cnn, class_ngrams, neighbours, quality_rules, surrogates
 
@@ -142,3 +143,34 @@ def test_surrogates_of_many_names_stay_distinct(spark):
     rows = spark.range(5000).selectExpr("'family latin' AS kind", "concat('Name', id) AS value")
     found = surrogates.distinct_surrogates(rows, "key")
     assert found.count() == 5000 == found.select("surrogate").distinct().count()
+
+
+def test_what_is_and_is_not_personal_data(spark):
+    # All people, numbers and digests are made up for this test.
+    ordinary = [
+        "ISBN 978-3-16-148410-0 at 1700000000123", "commit 04dbebab91ab85687d33eeaaf9ac699e1188f962 fixed it", "A Grace Period in Virginia Beach",
+        "order 4111 1111 1111 1112 and 4111111111111112", "The Kumar family", "in 2024-01-05 10 000 000",
+    ]
+    personal = {
+        "Mr. 王 小明 called": ["王 小明", "小明"], "We met Rajesh Kumar there": ["Rajesh", "Kumar"], "ask Nguyen Van Minh first": ["Nguyen", "Minh"], "call 030 1234567 now": ["1234567"],
+        "call 07700 900123 now": ["900123"], "Dr. Γιώργος Παπαδόπουλος spoke": ["Παπαδόπουλος"], "my name is Zorba Quillfeather": ["Zorba", "Quillfeather"],
+        "Zorba Quillfeather <z.quillfeather@mail.example.com>": ["Quillfeather", "z.quill"], "paid by 4111 1111 1111 1111 12/27": ["4111 1111 1111"],
+    }
+    texts = [*ordinary, *personal]
+    docs = spark.createDataFrame([(None if i % 2 else 7, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.text for r in surrogates.replace_personal_data(docs, "key").collect()}
+    assert len(found) == len(texts) and found.issuperset(ordinary), sorted(found)
+    assert not [part for parts in personal.values() for part in parts if any(part in t for t in found - set(ordinary))], sorted(found)
+    greek = next(t for t in found if t.startswith("Dr. ")).split()[1:3]
+    assert all("Ͱ" <= c <= "Ͽ" or "ἀ" <= c <= "῿" for word in greek for c in word.replace("-", "")), greek
+    assert any(t.startswith("Mr. ") and all("一" <= c <= "鿿" for c in "".join(t.split()[1:3])) for t in found)
+
+
+def test_the_key_is_required_and_not_in_plans(spark):
+    items = spark.createDataFrame([("phone", "+4912345678")], "kind string, value string")
+    drawn = surrogates.drawn_surrogates(items, "made-up-secret", 0)
+    drawn.collect()
+    plans = drawn._jdf.queryExecution()
+    assert "made-up-secret" not in plans.toString() + plans.executedPlan().treeString()
+    with pytest.raises(ValueError):
+        surrogates.replace_personal_data(items, "", "kind", "value")
