@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,6 +113,11 @@ _ESCAPED, _MARK = "\u0001\u0002", "\u0001\u0003"
 TRIES = 100
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, in which the value stands once, however often it is used; this keeps plans small."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _kind(match: Column) -> Column:
     """Which of PATTERNS the match belongs to; the first that covers all of it."""
     out = F.lit("name")
@@ -147,10 +153,12 @@ def _name_parts(match: Column) -> Column:
 
 def _name_item(match: Column, part: Column, at: Column, size: Column) -> Column:
     """``kind`` and ``value`` of a part of a name; null for initials and words like ``van``."""
-    script = _script(part)
-    given = F.when(script.isin(*FAMILY_FIRST), at > 0).otherwise((at < size - 1) & ((at == 0) | part.rlike(f"^{_ANY_GIVEN}$")))
-    kind = F.when(given, F.concat(F.lit("given "), _gender(match, part), F.lit(" "), script)).otherwise(F.concat(F.lit("family "), script))
-    return F.when(~part.rlike(rf"^\p{{Ll}}|\.$"), F.struct(kind.alias("kind"), part.alias("value")))
+    def item(script: Column) -> Column:
+        given = F.when(script.isin(*FAMILY_FIRST), at > 0).otherwise((at < size - 1) & ((at == 0) | part.rlike(f"^{_ANY_GIVEN}$")))
+        kind = F.when(given, F.concat(F.lit("given "), _gender(match, part), F.lit(" "), script)).otherwise(F.concat(F.lit("family "), script))
+        return F.struct(kind.alias("kind"), part.alias("value"))
+
+    return F.when(~part.rlike(rf"^\p{{Ll}}|\.$"), _bound(_script(part), item))
 
 
 def _ipv6(c: Column) -> Column:
@@ -168,20 +176,22 @@ def _items(match: Column) -> Column:
     person keeps the family name where only that is used.  Numbers that look
     like those of cards but have a wrong checksum stand for nothing.
     """
-    kind = _kind(match)
-    item = lambda k, v: F.struct(k.alias("kind"), v.alias("value"))
     parts = _name_parts(match)
     names = F.filter(F.transform(parts, lambda p, i: _name_item(match, p, i, F.size(parts))), lambda x: x.isNotNull())
-    value = (
-        F.when(kind.isin("card", "social"), _digits(match))
-        .when(kind == "phone", F.regexp_replace(match, r"[^\d+]", ""))
-        .when(kind == "account", F.regexp_replace(match, " ", ""))
-        .when(kind == "email", F.lower(match))
-        .when(kind == "ipv6", _ipv6(match))
-        .otherwise(match)
-    )
-    other = (kind == "card") & (_luhn(_digits(match)) != 0)
-    return F.when(other, F.filter(F.array(item(kind, value)), lambda _: F.lit(False))).when(kind != "name", F.array(item(kind, value))).otherwise(names)
+
+    def items(kind: Column) -> Column:
+        value = (
+            F.when(kind.isin("card", "social"), _digits(match))
+            .when(kind == "phone", F.regexp_replace(match, r"[^\d+]", ""))
+            .when(kind == "account", F.regexp_replace(match, " ", ""))
+            .when(kind == "email", F.lower(match))
+            .when(kind == "ipv6", _ipv6(match))
+            .otherwise(match)
+        )
+        one = F.array(F.struct(kind.alias("kind"), value.alias("value")))
+        return F.when(kind == "name", names).otherwise(F.filter(one, lambda x: (x["kind"] != "card") | (_luhn(x["value"]) == 0)))
+
+    return _bound(_kind(match), items)
 
 
 def _luhn(digits: Column) -> Column:
@@ -193,7 +203,6 @@ def _luhn(digits: Column) -> Column:
 def _surrogate(kind: Column, value: Column, attempt: Column, drawn: Column) -> Column:
     """A value of the same kind and form, drawn by a keyed hash: ``drawn``, 128 hexadecimal digits."""
     number = lambda i: F.conv(F.substr(drawn, i * 3 % 120 + 1, F.lit(6)), 16, 10).cast("int")
-    choose = lambda texts, i: F.element_at(F.array(*map(F.lit, texts)), number(i) % len(texts) + 1)
 
     def other(c: Column, i: Column) -> Column:
         pick = lambda alphabet: F.substr(F.lit(alphabet), number(i) % len(alphabet) + 1, F.lit(1))
@@ -216,15 +225,17 @@ def _surrogate(kind: Column, value: Column, attempt: Column, drawn: Column) -> C
         .when(kind == "secret", F.concat(secret, redrawn(F.substr(value, F.length(secret) + 1))))
         .otherwise(redrawn(value))
     )
-    for script, syllables in SYLLABLES.items():
-        # Later tries take more syllables or names, so that there are always enough.
-        built = F.array_join(F.transform(F.sequence(F.lit(0), attempt + (0 if script in FAMILY_FIRST else 2)), lambda i: choose(syllables.split(), i)), "")
-        out = F.when(kind == f"family {script}", F.concat(F.initcap(built), F.lit(FAMILY_END.get(script, "")))).otherwise(out)
-    for (gender, script), names in GIVEN.items():
-        built = F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: choose(names.split(), i)), "-" if script in FAMILY_END else "")
-        # Scripts without names by gender have the same ones for all.
-        own = kind == f"given {gender} {script}" if script in FAMILY_END else kind.rlike(f"^given . {script}$")
-        out = F.when(own, built).otherwise(out)
+    script = F.substring_index(kind, " ", -1)
+    given, family = kind.startswith("given "), kind.startswith("family ")
+    of = lambda texts: F.element_at(F.create_map(*(F.lit(x) for pair in texts.items() for x in pair)), F.when(given | family, kind))
+    # Scripts without names by gender have the same ones for all.
+    names = {f"given {g} {to}": GIVEN.get((g, to)) or GIVEN["n", to] for g in "fmn" for to in SYLLABLES}
+    pool = F.split(of(names | {f"family {to}": x for to, x in SYLLABLES.items()}), " ")
+    # Later tries take more syllables or names, so that there are always enough.
+    more = F.when(family & ~script.isin(*FAMILY_FIRST), 2).otherwise(0)
+    built = _bound(pool, lambda pool: F.transform(F.sequence(F.lit(0), attempt + more), lambda i: F.element_at(pool, number(i) % F.size(pool) + 1)))
+    ending = F.coalesce(of({f"family {to}": x for to, x in FAMILY_END.items()}), F.lit(""))
+    out = F.when(family, F.concat(F.initcap(F.array_join(built, "")), ending)).when(given & script.isin(*FAMILY_END), F.array_join(built, "-")).when(given, F.array_join(built, "")).otherwise(out)
     return out
 
 
@@ -263,24 +274,28 @@ def distinct_surrogates(items: DataFrame, key: str) -> DataFrame:
 
 def _written(match: Column, found: Column) -> Column:
     """The surrogate text of a match: the new values in the form of the old ones."""
-    items = _items(match)
     surrogate = lambda x: F.element_at(found, F.concat_ws("\u0001", x["kind"], x["value"]))
-    first = F.get(items, F.lit(0))
-    kind, only = first["kind"], surrogate(first)
 
-    def laid_over(plain: str) -> Column:
+    def laid_over(only: Column, plain: Column) -> Column:
         """``only`` with the separators of the match, which ``plain`` does not match."""
         start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
-        step = lambda s, c: F.when(c.rlike(plain), F.struct(F.concat(s["text"], F.substr(only, s["at"], F.lit(1))).alias("text"), (s["at"] + 1).alias("at"))).otherwise(F.struct(F.concat(s["text"], c).alias("text"), s["at"].alias("at")))
+        step = lambda s, c: F.when(F.regexp_like(c, plain), F.struct(F.concat(s["text"], F.substr(only, s["at"], F.lit(1))).alias("text"), (s["at"] + 1).alias("at"))).otherwise(F.struct(F.concat(s["text"], c).alias("text"), s["at"].alias("at")))
         return F.aggregate(F.split(match, ""), start, step)["text"]
 
-    parts = _name_parts(match)
-    family = surrogate(_name_item(match, F.element_at(parts, -1), F.size(parts) - 1, F.size(parts)))
-    # Initials become that of the new family name, so that they tell nothing.
-    initials = lambda p: F.regexp_replace(p, r"\p{Lu}", F.substr(family, F.lit(1), F.lit(1)))
-    new = F.transform(parts, lambda p, i: F.when(p.rlike(r"\.$"), initials(p)).when(p.rlike(r"^\p{Ll}"), p).otherwise(surrogate(_name_item(match, p, i, F.size(parts)))))
-    name = F.concat(F.regexp_extract(match, rf"^({_TITLE})?", 0), F.array_join(new, " "))
-    return F.when(F.size(items) == 0, match).when(kind.isin("card", "social"), laid_over(r"\d")).when(kind == "phone", laid_over(r"[\d+]")).when(kind == "account", laid_over("[^ ]")).when(kind.rlike("^(given|family)"), name).otherwise(only)
+    def name(parts: Column) -> Column:
+        part = lambda p, i: _name_item(match, p, i, F.size(parts))
+        # Initials become that of the new family name, so that they tell nothing.
+        initials = lambda p: F.regexp_replace(p, r"\p{Lu}", F.substr(surrogate(part(F.element_at(parts, -1), F.size(parts) - 1)), F.lit(1), F.lit(1)))
+        new = F.transform(parts, lambda p, i: F.when(p.rlike(r"\.$"), initials(p)).when(p.rlike(r"^\p{Ll}"), p).otherwise(surrogate(part(p, i))))
+        return F.concat(F.regexp_extract(match, rf"^({_TITLE})?", 0), F.array_join(new, " "))
+
+    def written(first: Column) -> Column:
+        kind, only = first["kind"], surrogate(first)
+        plain = F.when(kind == "phone", r"[\d+]").when(kind == "account", "[^ ]").otherwise(r"\d")
+        spaced = kind.isin("card", "social", "phone", "account")
+        return F.when(kind.isNull(), match).when(spaced, laid_over(only, plain)).when(kind.rlike("^(given|family)"), _bound(_name_parts(match), name)).otherwise(only)
+
+    return _bound(F.get(_items(match), F.lit(0)), written)
 
 
 def _without_family_names(text: Column, found: Column) -> Column:
