@@ -91,3 +91,16 @@ named AS (SELECT source, split_part(split_part(link, '|', 1), '#', 1) AS title,
 SELECT title, label, count(*) AS occurrences, count(DISTINCT source) AS sources
 FROM named WHERE title <> source AND title IN (SELECT title FROM newest) GROUP BY title, label
 """
+
+# Neighbours and triangles per page title, from the newest revisions.
+PAGE_CLUSTERING_SQL = f"""
+WITH newest AS MATERIALIZED ({UPSERT_GRAPH_SQL}),
+link AS (SELECT DISTINCT title AS a, unnest(links) AS b FROM newest),
+near AS MATERIALIZED (SELECT a, b FROM link WHERE a <> b AND b IN (SELECT title FROM newest)
+                      UNION SELECT b, a FROM link WHERE a <> b AND b IN (SELECT title FROM newest)),
+size AS (SELECT a, count(*) AS n FROM near GROUP BY a),
+closed AS (SELECT x.a, count(*) AS t FROM near x JOIN near y ON y.a = x.b JOIN near z ON z.a = y.b AND z.b = x.a WHERE x.b < y.b GROUP BY x.a)
+SELECT title, coalesce(n, 0) AS neighbours, coalesce(t, 0) AS triangles,
+       CASE WHEN n > 1 THEN coalesce(t, 0) / (n * (n - 1) / 2) END AS clustering
+FROM newest LEFT JOIN size ON size.a = title LEFT JOIN closed ON closed.a = title
+"""
