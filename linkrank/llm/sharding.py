@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.text import free_name
 from linkrank.queries.common import table
-from linkrank.session import written_table
+from linkrank.session import scratch_path, written_table
 
 SHARD_BYTES = 64 << 20
 BITS = 128
@@ -63,25 +63,37 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, id_col: str = "doc_
     ids may be spread over several shards.  A table that fits has one shard,
     with an empty prefix.
     """
-    sizes = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.coalesce(F.octet_length(F.col(f"`{text_col}`")), F.lit(0)).cast("long").alias("n_bytes"), F.monotonically_increasing_id().alias("row"))
-    sizes = written_table(sizes, "sizes").withColumn("bits", hash_bits(F.col("doc_id"), F.col("row")))
-    prefixes = build_directory(sizes, limit)
-    shards = docs.sparkSession.createDataFrame([(p,) for p in prefixes], "shard string")
+    return _file(written_table(docs.select(*_facts(id_col, text_col)), "sizes"), limit).select("doc_id", "n_bytes", "shard")
+
+
+def _facts(id_col: str, text_col: str) -> list[Column]:
+    """What a row is filed by; its number is only fixed once it is written."""
+    size = F.coalesce(F.octet_length(F.col(f"`{text_col}`")), F.lit(0)).cast("long")
+    return [F.col(f"`{id_col}`").alias("doc_id"), size.alias("n_bytes"), F.monotonically_increasing_id().alias("row")]
+
+
+def _file(rows: DataFrame, limit: int) -> DataFrame:
+    """Adds ``shard`` to a written table with the columns of :func:`_facts`."""
+    rows = rows.withColumn("bits", hash_bits(F.col("doc_id"), F.col("row")))
+    prefixes = build_directory(rows.select("bits", "n_bytes"), limit)
+    shards = rows.sparkSession.createDataFrame([(p,) for p in prefixes], "shard string")
     depths = F.array(*(F.lit(d) for d in sorted({len(p) for p in prefixes})))
-    found = sizes.withColumn("depth", F.explode(depths)).withColumn("shard", F.expr("substring(bits, 1, depth)"))
-    return found.join(shards, "shard").where(F.length("shard") == F.col("depth")).select("doc_id", "n_bytes", "shard")
+    found = rows.withColumn("depth", F.explode(depths)).withColumn("shard", F.expr("substring(bits, 1, depth)"))
+    return found.join(shards, "shard").where(F.length("shard") == F.col("depth"))
+
 
+def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Writes every row of ``docs`` once, to one folder per shard under ``path``, and returns the assignment.
 
-def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> DataFrame:
-    """Writes ``docs``, whose ids are unique, to one folder per shard and returns the assignment."""
-    found = written_table(assign_shards(docs, limit), "shards")
-    name = free_name(docs, "shard")
+    Null and repeated ids are kept, as each row carries its own shard.
+    """
+    rows = written_table(docs.select(F.struct("*").alias("doc"), *_facts(id_col, text_col)), "numbered-documents")
+    found, name = _file(rows, limit), free_name(docs, "shard")
     # Folder names need a value where the prefix is empty.
-    named = found.select("doc_id", F.concat(F.lit("p"), "shard").alias(name))
-    docs.join(named, "doc_id").repartition(name).write.partitionBy(name).parquet(path)
-    return found
+    found.select("doc.*", F.concat(F.lit("p"), "shard").alias(name)).repartition(name).write.partitionBy(name).parquet(path)
+    return found.select("doc_id", "n_bytes", "shard")
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, for shards of at most 64 MB of text."""
-    return assign_shards(table(spark, folder, "documents"))
+    """Writes the documents to shards of at most 64 MB of text and tells the shard of each."""
+    return write_shards(table(spark, folder, "documents"), scratch_path(spark, "shards"))

@@ -73,3 +73,13 @@ def test_shards_keep_their_limit(spark, out_dir):
     assert spark.read.parquet(os.path.join(out_dir, "shards")).count() == 2002
     same = spark.range(3000).selectExpr("1L AS doc_id", "'twenty bytes of text' AS text")
     assert sharding.assign_shards(same, 5000).groupBy("shard").sum("n_bytes").toPandas().iloc[:, 1].max() <= 5000
+
+
+def test_rows_with_null_and_repeated_ids_are_written_once(spark, out_dir):
+    docs = spark.createDataFrame([(None, "a" * 40, i) for i in range(50)] + [(7, "b" * 40, i) for i in range(50)] + [(8, None, 0)], "doc_id long, text string, row int")
+    path = os.path.join(out_dir, "shards")
+    assert sharding.write_shards(docs, path, 500).count() == 101
+    written = spark.read.parquet(path)
+    assert written.select(docs.columns).exceptAll(docs).isEmpty() and written.count() == 101
+    assert written.groupBy("shard").agg({"text": "count"}).toPandas().iloc[:, 1].max() <= 12
+    assert sharding.write_shards(docs.limit(0), os.path.join(out_dir, "none"), 500).isEmpty()
