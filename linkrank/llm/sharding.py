@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from linkrank.llm.text import free_name
 from linkrank.queries.common import table
@@ -19,6 +20,8 @@ SHARD_BYTES = 64 << 20
 BITS = 128
 #: Bits looked at with one pass over the sizes.
 AHEAD = 4
+#: Largest directory sent to every executor, in shards; at most 128 digits each.
+BROADCAST = 200_000
 
 
 def hash_bits(ident: Column, row: Column) -> Column:
@@ -63,35 +66,44 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, id_col: str = "doc_
     ids may be spread over several shards.  A table that fits has one shard,
     with an empty prefix.
     """
-    return _file(written_table(docs.select(*_facts(id_col, text_col)), "sizes"), limit).select("doc_id", "n_bytes", "shard")
+    sizes = written_table(docs.select(*_facts(id_col, text_col)), "sizes")
+    return _file(sizes, build_directory(_with_bits(sizes), limit)).select("doc_id", "n_bytes", "shard")
 
 
 def _facts(id_col: str, text_col: str) -> list[Column]:
-    """What a row is filed by; its number is only fixed once it is written."""
+    """What a row is filed by; its number only matters where an id's rows exceed a shard."""
     size = F.coalesce(F.octet_length(F.col(f"`{text_col}`")), F.lit(0)).cast("long")
     return [F.col(f"`{id_col}`").alias("doc_id"), size.alias("n_bytes"), F.monotonically_increasing_id().alias("row")]
 
 
-def _file(rows: DataFrame, limit: int) -> DataFrame:
-    """Adds ``shard`` to a written table with the columns of :func:`_facts`."""
-    rows = rows.withColumn("bits", hash_bits(F.col("doc_id"), F.col("row")))
-    prefixes = build_directory(rows.select("bits", "n_bytes"), limit)
+def _with_bits(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bits", hash_bits(F.col("doc_id"), F.col("row")))
+
+
+def _file(rows: DataFrame, prefixes: list[str]) -> DataFrame:
+    """Adds ``shard`` to rows with the columns of :func:`_facts`."""
     shards = rows.sparkSession.createDataFrame([(p,) for p in prefixes], "shard string")
+    if len(prefixes) <= BROADCAST:
+        shards = F.broadcast(shards)
     depths = F.array(*(F.lit(d) for d in sorted({len(p) for p in prefixes})))
-    found = rows.withColumn("depth", F.explode(depths)).withColumn("shard", F.expr("substring(bits, 1, depth)"))
+    found = _with_bits(rows).withColumn("depth", F.explode(depths)).withColumn("shard", F.expr("substring(bits, 1, depth)"))
     return found.join(shards, "shard").where(F.length("shard") == F.col("depth"))
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Writes every row of ``docs`` once, to one folder per shard under ``path``, and returns the assignment.
 
-    Null and repeated ids are kept, as each row carries its own shard.
+    Null and repeated ids are kept, as each row carries its own shard.  ``docs``
+    is read twice and should be a stored table.  The assignment is read from
+    the shards themselves.
     """
-    rows = written_table(docs.select(F.struct("*").alias("doc"), *_facts(id_col, text_col)), "numbered-documents")
-    found, name = _file(rows, limit), free_name(docs, "shard")
+    sizes = written_table(docs.select(*_facts(id_col, text_col)), "sizes")
+    rows, name = docs.select(F.struct("*").alias("doc"), *_facts(id_col, text_col)), free_name(docs, "shard")
+    found = _file(rows, build_directory(_with_bits(sizes), limit))
     # Folder names need a value where the prefix is empty.
     found.select("doc.*", F.concat(F.lit("p"), "shard").alias(name)).repartition(name).write.partitionBy(name).parquet(path)
-    return found.select("doc_id", "n_bytes", "shard")
+    written = docs.sparkSession.read.schema(StructType([*docs.schema, StructField(name, StringType())])).parquet(path)
+    return written.select(*_facts(id_col, text_col)[:2], F.substring(name, 2, BITS).alias("shard"))
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
