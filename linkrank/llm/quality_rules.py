@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.text import batch, document_texts, free_name, some_labels, text_rows, words
+from linkrank.llm.text import batch, document_texts, free_name, text_rows, words
 from linkrank.queries.common import table
 from linkrank.session import written_table
 
@@ -22,9 +22,8 @@ SYMBOLS = b"#*$%&|<>"
 FEWEST_WORDS = 50
 MOST_REPEATED = 50  # per cent of the words
 
-#: Labelled documents that the forest and its threshold are fitted on, at most.
-LABELLED = 20_000
-TREES, SAMPLE = 200, 256
+#: Random trees and the number of splits from their roots to their leaves.
+TREES, DEPTH = 200, 8
 #: Share of good labelled documents that the threshold may reject.
 GOOD_LOST = 0.002
 
@@ -100,65 +99,100 @@ def expected_depth(n: np.ndarray | int) -> np.ndarray:
 
 
 class IsolationForest:
-    """Random trees grown on usual points; what few splits set apart from them is unusual.
+    """Random trees over the ranges of SHARES; what few splits set apart from usual documents is unusual.
 
     Split values are drawn from the whole range that a statistic can take, not
-    from the range seen in the sample: usual documents mostly have no symbols
-    at all, and a small difference among them must not count as much as a large
-    one.
+    from the range seen among usual documents: these mostly have no symbols at
+    all, and a small difference among them must not count as much as a large
+    one.  The trees are thus known beforehand, and fitting them means counting
+    how many usual documents end in each leaf.
     """
 
-    def __init__(self, usual: np.ndarray, trees: int = TREES, sample: int = SAMPLE, seed: int = 7):
+    def __init__(self, trees: int = TREES, depth: int = DEPTH, seed: int = 7):
         rng = np.random.default_rng(seed)
-        self.sample = min(sample, len(usual))
-        self.depth = int(np.ceil(np.log2(max(2, self.sample))))
-        self.trees = [self._grow(usual[rng.choice(len(usual), self.sample, replace=False)], rng) for _ in range(trees)]
-
-    def _grow(self, points: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Split columns (-1: leaf), split values and leaf path lengths, children of ``i`` at ``2i + 1`` and ``2i + 2``."""
-        size = 2 ** (self.depth + 1) - 1
-        column, value, path = np.full(size, -1), np.zeros(size), np.zeros(size)
-        todo = [(0, 0, points, np.zeros(len(LARGEST)), np.array(LARGEST))]
-        while todo:
-            at, depth, own, low, high = todo.pop()
-            if depth == self.depth or len(own) < 2:
-                path[at] = depth + expected_depth(len(own))
-                continue
-            c = rng.integers(len(LARGEST))
-            column[at], value[at] = c, rng.uniform(low[c], high[c])
-            below, upper, lower = own[:, c] <= value[at], high.copy(), low.copy()
-            upper[c] = lower[c] = value[at]
-            todo += [(2 * at + 1, depth + 1, own[below], low, upper), (2 * at + 2, depth + 1, own[~below], lower, high)]
-        return column, value, path
+        self.depth = depth
+        low, high = np.zeros((trees, 1, len(LARGEST))), np.full((trees, 1, len(LARGEST)), LARGEST)
+        columns, values = [], []
+        for _ in range(depth):
+            c = rng.integers(len(LARGEST), size=low.shape[:2] + (1,))
+            v = rng.uniform(np.take_along_axis(low, c, 2), np.take_along_axis(high, c, 2))
+            # Children of node i of a level are nodes 2i and 2i + 1 of the next.
+            low, high = np.repeat(low, 2, 1), np.repeat(high, 2, 1)
+            np.put_along_axis(high[:, ::2], c, v, 2)
+            np.put_along_axis(low[:, 1::2], c, v, 2)
+            columns.append(c[..., 0])
+            values.append(v[..., 0])
+        self.columns, self.values = np.concatenate(columns, 1), np.concatenate(values, 1)
+
+    def leaves(self, points: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree the leaf of every point."""
+        rows = np.arange(len(points))
+        for column, value in zip(self.columns, self.values):
+            at = np.zeros(len(points), np.int64)
+            for _ in range(self.depth):
+                at = 2 * at + 1 + (points[rows, column[at]] > value[at])
+            yield at - (2**self.depth - 1)
+
+    def count(self, points: np.ndarray) -> np.ndarray:
+        """How many points end in each leaf, a row for each tree."""
+        return np.stack([np.bincount(at, minlength=2**self.depth) for at in self.leaves(points)])
+
+    def fit(self, held: np.ndarray) -> IsolationForest:
+        """Takes the leaf counts of all usual documents."""
+        # A point's path ends at the first node with fewer than two usual documents, or at its leaf.
+        path = self.depth + expected_depth(held)
+        for level in range(self.depth - 1, -1, -1):
+            inside = held.reshape(len(held), 2**level, -1).sum(2)
+            path = np.where(np.repeat(inside < 2, 2 ** (self.depth - level), 1), level + np.repeat(expected_depth(inside), 2 ** (self.depth - level), 1), path)
+        self.path, self.usual = path, int(held[0].sum())
+        return self
 
     def score(self, points: np.ndarray) -> np.ndarray:
         """Between 0 and 1; the higher, the more unusual."""
         total = np.zeros(len(points))
-        rows = np.arange(len(points))
-        for column, value, path in self.trees:
-            at = np.zeros(len(points), np.int64)
-            for _ in range(self.depth):
-                inner = column[at] >= 0
-                right = points[rows, column[at]] > value[at]
-                at = np.where(inner, 2 * at + 1 + right, at)
+        for path, at in zip(self.path, self.leaves(points)):
             total += path[at]
-        return 2.0 ** (-total / len(self.trees) / max(float(expected_depth(self.sample)), 1e-9))
+        return 2.0 ** (-total / len(self.path) / max(float(expected_depth(self.usual)), 1e-9))
+
 
+def _points(b: pa.RecordBatch) -> np.ndarray:
+    return b.column("shares").flatten().to_numpy().reshape(-1, len(SHARES))
 
-def threshold(scores: np.ndarray, good: np.ndarray, good_lost: float = GOOD_LOST) -> float:
-    """The lowest score to reject at: at most a share ``good_lost`` of the good rows lies above."""
-    if not good.any():
-        return float("inf")
-    return float(np.quantile(scores[good], 1 - good_lost, method="higher"))
 
+def fit_forest(usual: DataFrame) -> IsolationForest:
+    """A forest fitted on the column ``shares`` of all rows of ``usual``."""
+    forest = IsolationForest()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = sum(forest.count(_points(b)) for b in batches)
+        if np.ndim(held):
+            filled = np.flatnonzero(held)
+            yield batch({"leaf": filled, "n": held.ravel()[filled]})
 
-def judge(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
+    # As many rows as the trees have leaves, however many documents there are.
+    counts = usual.select("shares").mapInArrow(run, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n")).toPandas()
+    held = np.zeros((TREES, 2**DEPTH), np.int64)
+    held.ravel()[counts["leaf"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    return forest.fit(held)
+
+
+def threshold(forest: IsolationForest, usual: DataFrame, n: int, good_lost: float = GOOD_LOST) -> float:
+    """The highest score still usual: at most a share ``good_lost`` of the ``n`` rows of ``usual`` lies above."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield batch({"score": forest.score(_points(b))})
+
+    scores = usual.select("shares").mapInArrow(run, "score double")
+    return scores.orderBy(F.col("score").desc()).offset(int((n - 1) * good_lost)).limit(1).first()["score"]
+
+
+def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """The rule counts of every document, ``base_failed`` and ``kept``.
 
-    The forest is fitted on at most ``labelled`` labelled documents that pass
-    the fixed rules, chosen by a hash of their ids, and rejects what scores
-    above nearly all good ones among them.  Empty and null texts fail the fixed
-    rules.  Without any labelled good document, the fixed rules decide alone.
+    The forest is fitted on all documents that are labelled good and pass the
+    fixed rules, and rejects what scores above nearly all of them.  Empty and
+    null texts fail the fixed rules.  Without any labelled good document, the
+    fixed rules decide alone.
     """
     stats = written_table(
         rule_statistics(docs, id_col, text_col, row_col).withColumn(
@@ -166,20 +200,17 @@ def judge(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, id_col:
         ),
         "rule-statistics",
     )
-    known = stats.where("not base_failed").join(F.broadcast(some_labels(labels, labelled)), "doc_id")
-    fit = known.orderBy("place", "doc_id", "quality", "shares").limit(labelled).select("shares", "quality").toPandas()
-    if not (fit["quality"] == 1).any():
+    good = labels.where("quality = 1").select("doc_id")
+    usual = written_table(stats.where("not base_failed").join(good, "doc_id").select("shares"), "usual-documents")
+    n = usual.count()
+    if not n:
         return stats.drop("shares").withColumn("kept", ~F.col("base_failed"))
-    points = np.stack(fit["shares"].to_numpy())
-    good = fit["quality"].to_numpy() == 1
-    forest = IsolationForest(points[good])
-    most = threshold(forest.score(points), good)
+    forest = fit_forest(usual)
+    most = threshold(forest, usual, n)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            shares = b.column("shares").flatten().to_numpy().reshape(-1, len(SHARES))
-            usual = forest.score(shares) <= most
-            kept = usual & ~b.column("base_failed").to_numpy(zero_copy_only=False)
+            kept = (forest.score(_points(b)) <= most) & ~b.column("base_failed").to_numpy(zero_copy_only=False)
             yield batch({c: b.column(c) for c in b.schema.names if c != "shares"} | {"kept": pa.array(kept)})
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stats.schema if f.name != "shares")

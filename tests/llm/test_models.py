@@ -7,6 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from linkrank.llm import byte_cnn, class_ngrams, neighbours, quality_rules, surrogates
 
 WORDS = ["river", "stone", "light", "paper", "green", "under", "table", "house", "water", "small", "cloud", "night", "bread", "glass", "seven"]
@@ -46,6 +48,16 @@ def test_rules_reject_unusual_documents(spark):
     assert quality_rules.judge(docs.limit(0), labels).count() == 0
 
 
+def test_rules_are_fitted_on_all_good_documents(spark):
+    shares = [F.rand(i) / 9 for i in range(len(quality_rules.SHARES))]
+    usual = spark.range(0, 30_000, 1, 5).select(F.array(*shares).alias("shares")).localCheckpoint()
+    forest = quality_rules.fit_forest(usual)
+    assert forest.usual == 30_000
+    scores = np.sort(forest.score(np.stack(usual.toPandas()["shares"])))
+    assert quality_rules.threshold(forest, usual, 30_000) == scores[-60]
+    assert forest.score(np.array([[0.05] * 7, [0.9] * 7])).tolist() == sorted(forest.score(np.array([[0.05] * 7, [0.9] * 7])))
+
+
 def test_network_tells_held_out_texts_apart(spark):
     docs, labels, rows = tables(spark, 400)
     network = byte_cnn.fit_classifier(docs, labels.where("doc_id < 300"))
