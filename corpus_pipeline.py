@@ -36,7 +36,7 @@ def private_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
+    """The training sequences: the token ids of every piece of every document and their place."""
     return packing.pack_documents(docs)
 
 

@@ -21,16 +21,17 @@ END_ID = 1
 GROUP = 8192
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:
     """Every document's token ids and end mark, cut into pieces of at most ``length``.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``.  An
-    empty or null text gives one piece holding the end mark.
+    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, unless
+    not ``with_ids``, the token ``ids`` themselves.  An empty or null text gives one piece holding the
+    end mark.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = WordEncoder.of(tokenizer)
         for b in batches:
-            row, piece, sizes, crcs = [], [], [], []
+            row, piece, sizes, crcs, cuts = [], [], [], [], []
             for i, text in enumerate(b.column("text")):
                 ids = encode(text.as_py() or "") + end_id.to_bytes(4, "little")
                 for k, at in enumerate(range(0, len(ids), 4 * length)):
@@ -39,18 +40,22 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, end_id
                     piece.append(k)
                     sizes.append(len(cut) // 4)
                     crcs.append(zlib.crc32(cut))
+                    if with_ids:
+                        cuts.append(cut)
             number = np.array(piece, np.int32)
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            ids = {"ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(cuts), "<i4")))} if with_ids else {}
             yield batch({
                 "doc_id": b.column("doc_id").take(pa.array(row, pa.int64())),
                 "piece": pa.array(number),
                 "start": pa.array(number.astype(np.int64) * length),
                 "length": pa.array(sizes, pa.int64()),
                 "ids_crc32": pa.array(crcs, pa.int64()),
-            })
+            } | ids)
 
     rows = text_rows(docs, id_col, text_col)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
 def best_fit(sizes: np.ndarray, length: int) -> list[list[int]]:
@@ -161,12 +166,21 @@ def pack(pieces: DataFrame, length: int = SEQUENCE, group: int = GROUP) -> DataF
     return dealt.groupBy("pack_group").applyInPandas(run, f"{fields}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Tokenises ``docs`` and packs them into sequences of at most 4096 tokens."""
-    pieces = written_table(token_pieces(docs, tokenizer_path("word_bpe_49k.json", tokenizer)), "pieces")
-    return pack(pieces)
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, with_ids: bool = True) -> DataFrame:
+    """Tokenises ``docs`` and packs them into sequences of at most 4096 tokens.
+
+    A row for each piece: its token ``ids``, the sequence that they belong to
+    and their place there.  A sequence is its pieces' ids in the order of ``offset``.
+    Without ``with_ids`` only the places are returned.
+    """
+    pieces = token_pieces(docs, tokenizer_path("word_bpe_49k.json", tokenizer), with_ids=with_ids)
+    if not with_ids:
+        return pack(written_table(pieces, "pieces"))
+    pieces = written_table(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    # Lengths decide where pieces go, so the ids join them only afterwards.
+    return pack(pieces.drop("ids")).join(pieces.select("row", "ids"), "row").drop("row")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences."""
-    return pack_documents(document_texts(spark, folder))
+    return pack_documents(document_texts(spark, folder), with_ids=False)

@@ -49,6 +49,7 @@ def test_pieces_fill_sequences_without_gaps(spark):
         own = rows[rows.doc_id == i].sort_values("piece")
         assert own.length.sum() == len(ids) and own.start.tolist() == list(range(0, len(ids), 4096))
         assert own.ids_crc32.tolist() == [zlib.crc32(ids[k : k + 4096].tobytes()) for k in own.start]
+        assert np.concatenate(own.ids.tolist()).tolist() == ids.tolist()
     for _, own in rows.sort_values("offset").groupby("sequence_id"):
         assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]] and own.length.sum() <= 4096
     assert packing.pack_documents(docs.limit(0)).count() == 0
