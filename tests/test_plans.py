@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators.extract import parse_dump
-from linkrank.plans import engine
+from linkrank.plans import arrivals, engine
 from linkrank.plans.montecarlo import monte_carlo_ranks
 from linkrank.plans.pagerank import pagerank
 from tests import brute
@@ -100,3 +100,21 @@ def test_grouped_iteration_reuses_cached_graph(spark):
         found = exchanges_outside_caches(step._jdf.queryExecution().executedPlan().toString())
         assert len(found) == 1 and "hashpartitioning(grp" in found[0]
         graph.release()
+
+
+def test_few_snapshots_are_ranked_at_once(spark, monkeypatch):
+    """Memory does not grow with the number of arrivals, and every one is ranked like the graph as of then."""
+    rows = [(i, f"P{i % 7}", [f"P{(3 * i + 1) % 7}", f"P{i % 5}"]) for i in range(9)]
+    graph = spark.createDataFrame(rows, "at long, title string, links array<string>").selectExpr("timestamp_seconds(at) AS loaded_at", "title", "links")
+    held, rank = [], arrivals.rank_grouped_rows
+
+    def counted(senders, *args, **kwargs):
+        held.append(senders.select("as_of").distinct().count())
+        return rank(senders, *args, **kwargs)
+
+    monkeypatch.setattr(arrivals, "rank_grouped_rows", counted)
+    found = arrivals.rank_as_of_arrival(graph, 0.15, 2, top=1).collect()
+    assert held == [4, 4, 1] and len(found) == 9
+    for r in found[3::4] + found[-1:]:
+        first = pagerank(graph.where(F.col("loaded_at") <= F.lit(r.as_of)).select("title", "links"), 0.15, 2).first()
+        assert (r.title, round(r.rank, 12)) == (first.title, round(first.rank, 12))
