@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators.extract import parse_dump
-from linkrank.plans import arrivals, engine
+from linkrank.plans import arrivals, engine, run
 from linkrank.plans.montecarlo import monte_carlo_ranks
 from linkrank.plans.pagerank import pagerank
 from tests import brute
@@ -118,3 +118,13 @@ def test_few_snapshots_are_ranked_at_once(spark, monkeypatch):
     for r in found[3::4] + found[-1:]:
         first = pagerank(graph.where(F.col("loaded_at") <= F.lit(r.as_of)).select("title", "links"), 0.15, 2).first()
         assert (r.title, round(r.rank, 12)) == (first.title, round(first.rank, 12))
+
+
+def test_reducers_do_not_bound_the_work(spark, monkeypatch, out_dir):
+    """A run stored in one file is still ranked by as many tasks as the session has."""
+    parts, rank = [], run.rank_graph_rows
+    monkeypatch.setattr(run, "rank_graph_rows", lambda *args, **kwargs: parts.append(kwargs["num_partitions"]) or rank(*args, **kwargs))
+    graph = spark.createDataFrame([("A", ["B"]), ("B", ["A", "B"])], "title string, links array<string>")
+    run.rank_and_store(graph, 2, 0.15, 1, 1, out_dir + "/run")
+    assert parts == [4]
+    assert [r.line_no for r in spark.read.parquet(out_dir + "/run/state").orderBy("line_no").collect()] == [0, 1, 2]
