@@ -128,3 +128,12 @@ def test_reducers_do_not_bound_the_work(spark, monkeypatch, out_dir):
     run.rank_and_store(graph, 2, 0.15, 1, 1, out_dir + "/run")
     assert parts == [4]
     assert [r.line_no for r in spark.read.parquet(out_dir + "/run/state").orderBy("line_no").collect()] == [0, 1, 2]
+
+
+def test_convergence_ranks_few_snapshots_at_once(spark, monkeypatch):
+    rows = [(i, f"P{i}", [f"P{(i + 1) % 5}", f"P{i // 2}"]) for i in range(5)]
+    graph = spark.createDataFrame(rows, "at long, title string, links array<string>").selectExpr("timestamp_seconds(at) AS loaded_at", "title", "links")
+    held, rank = [], arrivals.rank_grouped_rows
+    monkeypatch.setattr(arrivals, "rank_grouped_rows", lambda s, *args, **kwargs: held.append(s.select("as_of").distinct().count()) or rank(s, *args, **kwargs))
+    found = sorted(arrivals.rank_convergence(graph, 0.9).collect())
+    assert held == [4, 1] and [r.n_ranked for r in found] == [1, 2, 3, 4, 5]
