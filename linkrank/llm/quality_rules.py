@@ -73,7 +73,7 @@ def document_statistics(text: str | None) -> tuple[list[int], list[float]]:
 
 
 def rule_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
-    """``doc_id``, the rule counts and ``shares``, the figures that the forest looks at; also ``row``, if ``row_col`` numbers the rows."""
+    """``doc_id``, the rule counts and ``shares``, the figures that the forest looks at; also ``row``, the column ``row_col``, if given."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             found = [document_statistics(t.as_py()) for t in b.column("text")]
@@ -224,7 +224,8 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the quality rules; every row is judged by its own text, whatever its id."""
-    key = free_name(docs, "row")
-    rows = written_table(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
-    failed = judge(rows, labels, row_col=key).where("not kept").select(F.col("row").alias(key))
+    # Equal texts are judged alike, so a digest leads back to the rows and no numbered copy of them is stored.
+    key = free_name(docs, "digest")
+    rows = docs.withColumn(key, F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256))
+    failed = judge(rows, labels, row_col=key).where("not kept").select(F.col("row").alias(key)).distinct()
     return rows.join(failed, key, "left_anti").select(docs.columns)

@@ -48,6 +48,16 @@ def test_rules_reject_unusual_documents(spark):
     assert quality_rules.judge(docs.limit(0), labels).count() == 0
 
 
+def test_good_documents_are_found_without_a_copy_of_the_texts(spark, monkeypatch):
+    stored, write = [], quality_rules.written_table
+    monkeypatch.setattr(quality_rules, "written_table", lambda df, name: stored.extend(df.columns) or write(df, name))
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (1, "short"), (None, text), (2, None), (3, "short")], "doc_id long, text string")
+    kept = quality_rules.keep_good(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    assert [r.text for r in kept.collect()] == [text, text]
+    assert stored and "text" not in stored
+
+
 def test_rules_are_fitted_on_all_good_documents(spark):
     shares = [F.rand(i) / 9 for i in range(len(quality_rules.SHARES))]
     usual = spark.range(0, 30_000, 1, 5).select(F.array(*shares).alias("shares")).localCheckpoint()
