@@ -72,6 +72,33 @@ def test_sketches_count_thousands_of_pages(spark):
     assert rows["p1"].reached_from == rows["p1"].closeness == 0
 
 
+def test_pages_reached_from_few_are_counted_too(spark):
+    pages = {f"{s}{i}": [f"middle {s}"] for s in "abc" for i in range(1500)}
+    pages |= {f"middle {s}": [f"end {s}"] for s in "abc"} | {f"end {s}": [] for s in "abc"}
+    rows = {r.title: r for r in page_closeness(table(spark, pages)).collect()}
+    assert len(rows) == len(pages)
+    for s in "abc":
+        assert rows[f"middle {s}"].closeness == pytest.approx(1500, rel=0.1)
+        assert rows[f"end {s}"].reached_from == pytest.approx(1501, rel=0.1)
+        assert rows[f"{s}7"].reached_from == 0
+
+
+def test_closeness_of_well_linked_pages_takes_little_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("linkrank.session.checkpoint_dir", lambda _: str(tmp_path))
+    rng = random.Random(6)
+    pages = {f"p{i}": [f"p{rng.randrange(3000)}" for _ in range(12)] for i in range(3000)}
+    sources = {t: [] for t in pages}
+    for t, links in pages.items():
+        for x in links:
+            sources[x].append(t)
+    near = {t: distances(sources, t) for t in ("p5", "p6")}
+    rows = {r.title: r for r in page_closeness(table(spark, pages)).where("title in ('p5', 'p6')").collect()}
+    for title, found in near.items():
+        assert rows[title].reached_from == pytest.approx(len(found) - 1, rel=0.1)
+        assert rows[title].closeness == pytest.approx(sum(1 / d for d in found.values() if d), rel=0.1)
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 3000 * 2500
+
+
 def test_ranks_from_a_page_solve_its_equations(spark):
     pages = random_pages(4, 50, 5)
     linked = [t for t in pages if pages[t]]
